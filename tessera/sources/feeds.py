@@ -35,16 +35,17 @@ def read_table_stream(
     return reader.parquet(path + "*")
 
 
-def stage_feed(df: DataFrame, folder: str, files: int, order: list[str]) -> str:
+def stage_feed(df: DataFrame, folder: str, files: int, order: list[str], append: bool = False) -> str:
     """Write a table as ``files`` Parquet files split by ``order`` ranges, to replay it as a feed.
 
     Each file holds a contiguous range of the ordering; read the folder with
-    ``maxFilesPerTrigger`` to get one micro-batch per file.
+    ``maxFilesPerTrigger`` to get one micro-batch per file. With ``append``, the files join
+    those already in the folder, as a later wave of the same feed.
     """
     (
         df.repartitionByRange(files, *order)
         .sortWithinPartitions(*order)
-        .write.mode("errorifexists")
+        .write.mode("append" if append else "errorifexists")
         .parquet(folder)
     )
     return folder
