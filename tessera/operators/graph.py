@@ -92,7 +92,40 @@ def degrees(g: Graph) -> DataFrame:
 
 
 def _checkpointed(df: DataFrame) -> DataFrame:
-    return df.checkpoint(eager=True)
+    """Write ``df`` to the shared checkpoint folder, computing it once (cached while it is written)."""
+    df = df.persist()
+    out = df.checkpoint(eager=True)
+    df.unpersist()
+    return out
+
+
+class _Steps:
+    """Per-step state of an iterative algorithm: cached, with a reliable checkpoint every few steps.
+
+    Cached steps are recomputed from the last checkpoint if an executor is lost, so lineage
+    never grows past ``every`` steps; checkpoints go to the shared checkpoint folder.
+    """
+
+    def __init__(self, every: int = 4) -> None:
+        self.every = every
+        self.count = 0
+        self.held: list[DataFrame] = []
+
+    def hold(self, df: DataFrame) -> DataFrame:
+        self.count += 1
+        out = _checkpointed(df) if self.count % self.every == 0 else df.persist()
+        self.held.append(out)
+        return out
+
+    def release_older(self, keep: int = 2) -> None:
+        """Drop cached steps no longer needed (call after the newest step is materialised)."""
+        while len(self.held) > keep:
+            self.held.pop(0).unpersist()
+
+    def close(self) -> None:
+        for df in self.held:
+            df.unpersist()
+        self.held.clear()
 
 
 def _links(edges: DataFrame, weight: str | None) -> DataFrame:
@@ -132,17 +165,18 @@ def pagerank_fixed(
     links = _links(edges, weight)
     ids = _checkpointed(g.vertices.select("id"))
     ranks = ids.select("id", F.lit(1.0).alias("r"))
+    held = _Steps()
     for _ in range(steps):
         msgs = (
-            ranks.join(links, ranks["id"] == links["src"])
-            .groupBy(links["dst"].alias("id"))
+            ranks.join(links, F.col("id") == F.col("src"))
+            .groupBy(F.col("dst").alias("id"))
             .agg(F.sum(F.col("r") * F.col("p")).alias("s"))
         )
-        ranks = _checkpointed(
+        ranks = held.hold(
             ids.join(msgs, "id", "left")
             .select("id", (F.lit(reset) + F.lit(1 - reset) * F.coalesce(F.col("s"), F.lit(0.0))).alias("r"))
         )
-    return _rescale(ranks, "r").withColumnRenamed("r", "pagerank")
+    return _rescale(_checkpointed(ranks), "r").withColumnRenamed("r", "pagerank")
 
 
 def pagerank_tolerance(
@@ -153,25 +187,32 @@ def pagerank_tolerance(
     Starts at ``r = d = reset``; each step ``d(v) = (1 - reset) * sum over u with d(u) > tol of
     d(u) p(u, v)`` and ``r += d``. Parallel edges each count. Raises :class:`NoConvergence`
     after ``max_steps``. The result ``(id, pagerank)`` is scaled to sum to the vertex count.
+    One job per step both materialises the new state and reports its largest change.
     """
     links = _links(g.edges, None)
+    held = _Steps()
     state = _checkpointed(g.vertices.select("id", F.lit(reset).alias("r"), F.lit(reset).alias("d")))
+    largest = reset
     for _ in range(max_steps):
+        if largest is None or largest <= tol:
+            out = _rescale(_checkpointed(state.select("id", "r")), "r").withColumnRenamed("r", "pagerank")
+            held.close()
+            return out
         active = state.where(F.col("d") > tol)
-        if active.isEmpty():
-            return _rescale(state.select("id", "r"), "r").withColumnRenamed("r", "pagerank")
         msgs = (
-            active.join(links, active["id"] == links["src"])
-            .groupBy(links["dst"].alias("id"))
+            active.join(links, F.col("id") == F.col("src"))
+            .groupBy(F.col("dst").alias("id"))
             .agg((F.lit(1 - reset) * F.sum(F.col("d") * F.col("p"))).alias("nd"))
         )
-        state = _checkpointed(
+        state = held.hold(
             state.join(msgs, "id", "left").select(
                 "id",
                 (F.col("r") + F.coalesce(F.col("nd"), F.lit(0.0))).alias("r"),
                 F.coalesce(F.col("nd"), F.lit(0.0)).alias("d"),
             )
         )
+        largest = state.agg(F.max("d")).first()[0]
+        held.release_older()
     raise NoConvergence(f"PageRank did not reach tolerance {tol} in {max_steps} steps")
 
 
@@ -186,21 +227,23 @@ def hops_to(g: Graph, landmark: int, max_hops: int | None = 10) -> DataFrame:
     )
     seen = _checkpointed(g.vertices.where(F.col("id") == landmark).select("id", F.lit(0).alias("distance")))
     frontier = seen
+    held = _Steps()
     depth = 0
     while max_hops is None or depth < max_hops:
         depth += 1
-        nxt = (
-            frontier.join(rev, frontier["id"] == rev["dst"])
-            .select(rev["src"].alias("id"))
+        nxt = held.hold(
+            frontier.join(rev, F.col("id") == F.col("dst"))
+            .select(F.col("src").alias("id"))
             .distinct()
             .join(seen, "id", "left_anti")
             .select("id", F.lit(depth).alias("distance"))
         )
-        nxt = _checkpointed(nxt)
-        if nxt.isEmpty():
+        if nxt.count() == 0:
             break
-        seen = _checkpointed(seen.unionByName(nxt))
+        seen = held.hold(seen.unionByName(nxt))
+        seen.count()
         frontier = nxt
+        held.release_older(keep=4)
     return seen.where(F.col("distance") > 0).select(
         "id", F.lit(landmark).cast("long").alias("landmark"), F.col("distance").cast("int")
     )
@@ -224,22 +267,24 @@ def all_pairs_hops(g: Graph, max_hops: int | None = None) -> DataFrame:
         links.select(F.col("src").alias("s"), F.col("dst").alias("t"), F.lit(1).alias("distance"))
     )
     reached = frontier
+    held = _Steps()
     depth = 1
     while max_hops is None or depth < max_hops:
         depth += 1
-        nxt = (
-            frontier.join(links, frontier["t"] == links["src"])
-            .select(frontier["s"].alias("s"), links["dst"].alias("t"))
+        nxt = held.hold(
+            frontier.join(links, F.col("t") == F.col("src"))
+            .select(F.col("s"), F.col("dst").alias("t"))
             .where(F.col("s") != F.col("t"))
             .distinct()
             .join(reached, ["s", "t"], "left_anti")
             .select("s", "t", F.lit(depth).alias("distance"))
         )
-        nxt = _checkpointed(nxt)
-        if nxt.isEmpty():
+        if nxt.count() == 0:
             break
-        reached = _checkpointed(reached.unionByName(nxt))
+        reached = held.hold(reached.unionByName(nxt))
+        reached.count()
         frontier = nxt
+        held.release_older(keep=4)
     return reached.select(
         F.col("s").alias("src"), F.col("t").alias("dst"), F.col("distance").cast("int")
     )
@@ -253,19 +298,22 @@ def connected_components(g: Graph, max_steps: int = 1000) -> DataFrame:
     both = g.edges.select("src", "dst").unionByName(g.edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
     links = _checkpointed(both.where(F.col("src") != F.col("dst")).distinct())
     labels = _checkpointed(g.vertices.select("id", F.col("id").alias("component")))
+    held = _Steps()
     for _ in range(max_steps):
         offers = (
-            labels.join(links, labels["id"] == links["src"])
-            .groupBy(links["dst"].alias("id"))
+            labels.join(links, F.col("id") == F.col("src"))
+            .groupBy(F.col("dst").alias("id"))
             .agg(F.min("component").alias("offer"))
         )
-        nxt = labels.join(offers, "id", "left").select(
-            "id",
-            F.least(F.col("component"), F.coalesce(F.col("offer"), F.col("component"))).alias("component"),
-            (F.col("offer") < F.col("component")).alias("changed"),
+        nxt = held.hold(
+            labels.join(offers, "id", "left").select(
+                "id",
+                F.least(F.col("component"), F.coalesce(F.col("offer"), F.col("component"))).alias("component"),
+                (F.col("offer") < F.col("component")).alias("changed"),
+            )
         )
-        nxt = _checkpointed(nxt)
-        if nxt.where(F.col("changed")).isEmpty():
+        if nxt.where(F.col("changed")).count() == 0:
             return nxt.select("id", "component")
         labels = nxt.select("id", "component")
+        held.release_older()
     raise NoConvergence(f"components did not settle in {max_steps} steps")

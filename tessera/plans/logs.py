@@ -114,11 +114,11 @@ def bytes_by_host_windows(lines: DataFrame) -> DataFrame:
 
 
 def distinct_blocks_by_host(lines: DataFrame) -> DataFrame:
-    """Estimated distinct block ids per node address (HyperLogLog++, 1% relative error)."""
+    """Estimated distinct block ids per node address (HyperLogLog++, 2% relative error)."""
     t = lines.select(
         log_field("value", "hostname").alias("hostname"), log_field("value", "block_id").alias("block_id")
     ).where(F.col("block_id") != "")
-    return t.groupBy("hostname").agg(F.approx_count_distinct("block_id", 0.01).cast("long").alias("blocks"))
+    return t.groupBy("hostname").agg(F.approx_count_distinct("block_id", 0.02).cast("long").alias("blocks"))
 
 
 def block_lifecycle(lines: DataFrame) -> DataFrame:

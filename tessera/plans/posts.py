@@ -172,12 +172,12 @@ def posts_cells_by_day_part(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def posts_distinct_cells_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Approximate number of occupied cells (HyperLogLog++, about 1% relative error)."""
+    """Approximate number of occupied cells (HyperLogLog++, about 2% relative error)."""
     g = gridded(load_posts(spark, data_dir)).where(
         F.col("longitude_rounded").isNotNull() & F.col("latitude_rounded").isNotNull()
     )
     cell = F.struct("longitude_rounded", "latitude_rounded")
-    return g.agg(F.approx_count_distinct(cell, 0.01).cast("long").alias("cells"))
+    return g.agg(F.approx_count_distinct(cell, 0.02).cast("long").alias("cells"))
 
 
 def quarantine_reasons(posts: DataFrame) -> DataFrame:

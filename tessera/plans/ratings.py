@@ -161,9 +161,9 @@ def ratings_distinct_users(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ratings_distinct_users_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Number of distinct raters, estimated with HyperLogLog++ at 0.5% relative error."""
+    """Number of distinct raters, estimated with HyperLogLog++ at 1% relative error."""
     r = load_ratings(spark, data_dir)
-    return r.agg(F.approx_count_distinct("userId", 0.005).cast("long").alias("unique_users"))
+    return r.agg(F.approx_count_distinct("userId", 0.01).cast("long").alias("unique_users"))
 
 
 def ratings_dated(spark: SparkSession, data_dir: str) -> DataFrame:
