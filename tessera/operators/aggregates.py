@@ -36,6 +36,17 @@ def min_over(df: DataFrame, keys: Sequence[str], order: Sequence[str], values: S
     return best.select(*keys, *[F.col(f"_best._v_{c}").alias(c) for c in values])
 
 
+def min_support(df: DataFrame, count_col: str, n: int) -> DataFrame:
+    """Groups of an aggregate with at least ``n`` rows (a HAVING filter, inclusive)."""
+    return df.where(F.col(count_col) >= n)
+
+
+def order_by_labels(df: DataFrame, col: str, labels: Sequence[str]) -> DataFrame:
+    """Sort rows in a given category order; unknown labels and NULL come first."""
+    pos = F.array_position(F.array(*[F.lit(x) for x in labels]), F.col(col))
+    return df.orderBy(pos)
+
+
 def share_of_total(df: DataFrame, count_col: str, name: str = "percentage", decimals: int | None = None) -> DataFrame:
     """Each group's count as a percentage of the sum of counts.
 

@@ -249,11 +249,51 @@ def hops_to(g: Graph, landmark: int, max_hops: int | None = 10) -> DataFrame:
     )
 
 
+def shortest_links(g: Graph, sources: DataFrame, targets: DataFrame, max_hops: int = 10) -> DataFrame:
+    """Pairs linking two vertex sets by the fewest directed edges, stopping at the first hit.
+
+    ``sources`` and ``targets`` are one-column DataFrames of vertex ids (column ``id``).
+    The search runs backwards from the targets, one depth at a time, carrying
+    ``(target, vertex)`` pairs; at the first depth where any source is reached it returns
+    ``(src, dst, distance)`` for every source-target pair at that depth, and nothing when no
+    pair is linked within ``max_hops``. A vertex in both sets is not paired with itself.
+    """
+    rev = _checkpointed(g.edges.where(F.col("src") != F.col("dst")).select("src", "dst").distinct())
+    src_ids = _checkpointed(sources.select(F.col("id").alias("v")).distinct())
+    start = targets.select(F.col("id").alias("t")).distinct().join(
+        g.vertices.select(F.col("id").alias("t")), "t", "left_semi"
+    )
+    seen = _checkpointed(start.select("t", F.col("t").alias("v")))
+    frontier = seen
+    held = _Steps()
+    for depth in range(1, max_hops + 1):
+        nxt = held.hold(
+            frontier.join(rev, F.col("v") == F.col("dst"))
+            .select("t", F.col("src").alias("v"))
+            .distinct()
+            .join(seen, ["t", "v"], "left_anti")
+        )
+        if nxt.count() == 0:
+            break
+        hits = nxt.join(src_ids, "v").where(F.col("v") != F.col("t"))
+        if hits.count() > 0:
+            return hits.select(F.col("v").alias("src"), F.col("t").alias("dst"), F.lit(depth).alias("distance"))
+        seen = held.hold(seen.unionByName(nxt))
+        seen.count()
+        frontier = nxt
+        held.release_older(keep=4)
+    spark = g.edges.sparkSession
+    return spark.createDataFrame([], "src long, dst long, distance int")
+
+
 def nearest_to(g: Graph, landmark: int, max_hops: int = 10) -> DataFrame:
     """Only the vertices at the smallest hop distance to ``landmark`` (within ``max_hops``)."""
-    hops = hops_to(g, landmark, max_hops)
-    first = hops.agg(F.min("distance").alias("m"))
-    return hops.join(first, hops["distance"] == first["m"]).select("id", "landmark", "distance")
+    target = g.vertices.where(F.col("id") == landmark).select("id")
+    others = g.vertices.where(F.col("id") != landmark).select("id")
+    links = shortest_links(g, others, target, max_hops)
+    return links.select(
+        F.col("src").alias("id"), F.col("dst").cast("long").alias("landmark"), F.col("distance").cast("int")
+    )
 
 
 def all_pairs_hops(g: Graph, max_hops: int | None = None) -> DataFrame:

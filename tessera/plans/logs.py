@@ -17,6 +17,7 @@ from tessera.functions.times import log_event_time
 from tessera.operators.ordering import max_before
 from tessera.sources.feeds import read_table_stream, stage_feed
 from tessera.sources.tables import read_table
+from tessera.streaming.aggregations import running_total, sliding_count, with_lateness
 from tessera.streaming.jobs import ResumableStream
 from tessera.streaming.runner import final_table, run_to_end, start_stream
 from tessera.workspace import fresh_folder
@@ -54,21 +55,20 @@ def datanode_windows(lines: DataFrame, lateness: str = LATENESS) -> DataFrame:
     The component filter is applied before the watermark, so only matching lines advance it.
     """
     size, slide = DATANODE_WINDOW
-    t = (
-        lines.where(log_field("value", "component").contains("DataNode"))
-        .select(log_event_time("value").alias("timestamp"))
-        .where(F.col("timestamp").isNotNull())
-        .withWatermark("timestamp", lateness)
-    )
-    return t.groupBy(F.window("timestamp", size, slide).alias("w")).agg(F.count(F.lit(1)).alias("datanode_count")).select(
-        F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "datanode_count"
+    t = with_lateness(
+        lines.where(log_field("value", "component").contains("DataNode")).select(
+            log_event_time("value").alias("timestamp")
+        ),
+        "timestamp",
+        lateness,
     )
+    return sliding_count(t, "timestamp", size, slide, name="datanode_count")
 
 
 def bytes_by_host(lines: DataFrame) -> DataFrame:
     """Sum of reported block sizes per node address ('' when none); NULL when a node has no sizes."""
     h = lines.select(log_field("value", "hostname").alias("hostname"), log_field("value", "block_size").alias("size"))
-    return h.groupBy("hostname").agg(F.sum("size").alias("total_bytes"))
+    return running_total(h, "hostname", F.sum("size"), "total_bytes")
 
 
 def info_block_lines(lines: DataFrame) -> DataFrame:
@@ -79,7 +79,7 @@ def info_block_lines(lines: DataFrame) -> DataFrame:
 
 
 def info_by_host(lines: DataFrame) -> DataFrame:
-    return info_block_lines(lines).groupBy("hostname").agg(F.count(F.lit(1)).alias("entry_count"))
+    return running_total(info_block_lines(lines), "hostname", F.count(F.lit(1)), "entry_count")
 
 
 def ranked_hosts(counts: DataFrame, metric: str) -> DataFrame:
@@ -93,12 +93,8 @@ def level_counts(lines: DataFrame) -> DataFrame:
 def component_windows(lines: DataFrame) -> DataFrame:
     """Lines per component and 60 s window sliding by 30 s; no lateness limit."""
     size, slide = DATANODE_WINDOW
-    t = lines.select(
-        log_field("value", "component").alias("component"), log_event_time("value").alias("timestamp")
-    ).where(F.col("timestamp").isNotNull())
-    return t.groupBy("component", F.window("timestamp", size, slide).alias("w")).agg(
-        F.count(F.lit(1)).alias("line_count")
-    ).select("component", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "line_count")
+    t = lines.select(log_field("value", "component").alias("component"), log_event_time("value").alias("timestamp"))
+    return sliding_count(t, "timestamp", size, slide, "component", name="line_count")
 
 
 def bytes_by_host_windows(lines: DataFrame) -> DataFrame:

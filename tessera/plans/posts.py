@@ -15,7 +15,7 @@ from tessera.functions.geo import cell_label, grid_cell
 from tessera.functions.labels import band
 from tessera.functions.numbers import DECIMAL_TEXT, decimal_or_null, whole_hours
 from tessera.functions.times import english_day_name, monday_first_index, parse_wall_clock, shift_hours
-from tessera.operators.aggregates import above_mean, count_by, top_k
+from tessera.operators.aggregates import above_mean, count_by, order_by_labels, top_k
 from tessera.sources.sinks import write_quarantine
 from tessera.sources.tables import read_table
 from tessera.workspace import fresh_folder
@@ -81,8 +81,7 @@ def geo_grid(posts: DataFrame) -> DataFrame:
 
 
 def by_day_part(posts: DataFrame) -> DataFrame:
-    order = F.array_position(F.array(*[F.lit(x) for x in DAY_PART_ORDER]), F.col("time_period"))
-    return count_by(labelled_posts(posts), "time_period").orderBy(order)
+    return order_by_labels(count_by(labelled_posts(posts), "time_period"), "time_period", DAY_PART_ORDER)
 
 
 def by_weekday(posts: DataFrame) -> DataFrame:
@@ -111,7 +110,10 @@ def posts_utc(spark: SparkSession, data_dir: str) -> DataFrame:
 def posts_on_weekdays(spark: SparkSession, data_dir: str) -> DataFrame:
     """posts_utc rows falling Monday to Friday in UTC, by date."""
     u = utc_posts(load_posts(spark, data_dir))
-    return u.where(F.col("weekday").isNotNull() & ~F.col("weekday").isin(WEEKEND)).orderBy("tweet_date")
+    # Tie-breaking keys let the range partitioner split a date that holds many posts.
+    return u.where(F.col("weekday").isNotNull() & ~F.col("weekday").isin(WEEKEND)).orderBy(
+        "tweet_date", "utc_time", "post_id"
+    )
 
 
 def posts_geo_grid(spark: SparkSession, data_dir: str) -> DataFrame:

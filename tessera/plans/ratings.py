@@ -18,6 +18,7 @@ from tessera.operators.aggregates import (
     count_by,
     distinct_count,
     explode_tags,
+    min_support,
     segment_by_activity,
     share_of_total,
     top_k,
@@ -137,7 +138,7 @@ def title_stats(ratings: DataFrame, movies: DataFrame) -> DataFrame:
 
 def qualified_titles(ratings: DataFrame, movies: DataFrame, min_ratings: int = MIN_RATINGS) -> DataFrame:
     """Catalogued titles with at least ``min_ratings`` rows and their rounded mean."""
-    t = per_title(ratings).where(F.col("n") >= min_ratings)
+    t = min_support(per_title(ratings), "n", min_ratings)
     return t.join(movies.select("movieId", "title", "genres"), "movieId").select(
         "movieId",
         "title",
@@ -169,7 +170,10 @@ def ratings_distinct_users_approx(spark: SparkSession, data_dir: str) -> DataFra
 def ratings_dated(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every rating with its UTC calendar date, by date."""
     r = load_ratings(spark, data_dir)
-    return r.withColumn("rating_date", utc_date("timestamp")).orderBy(F.col("rating_date").asc_nulls_first())
+    # Tie-breaking keys let the range partitioner split a date that holds many ratings.
+    return r.withColumn("rating_date", utc_date("timestamp")).orderBy(
+        F.col("rating_date").asc_nulls_first(), "timestamp", "movieId", "userId"
+    )
 
 
 def ratings_by_band(spark: SparkSession, data_dir: str) -> DataFrame:

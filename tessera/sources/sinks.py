@@ -16,6 +16,11 @@ def write_csv(df: DataFrame, path: str, single_file: bool = False) -> str:
     return path
 
 
+def preview(df: DataFrame, n: int = 20) -> DataFrame:
+    """The first ``n`` rows, kept as a DataFrame; ``preview(df).show(truncate=False)`` prints them whole."""
+    return df.limit(n)
+
+
 def write_quarantine(df: DataFrame, path: str) -> DataFrame:
     """Write rejected rows as Parquet to a quarantine folder and return them as read back."""
     df.write.mode("errorifexists").parquet(path)

@@ -2,7 +2,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tessera.operators.graph import Graph, hops_to, nearest_to, pagerank_fixed, pagerank_tolerance
+from tessera.operators.graph import Graph, hops_to, nearest_to, pagerank_fixed, pagerank_tolerance, shortest_links
 from tessera.plans import trips as T
 from tests.oracle import assert_same, run_sql
 
@@ -103,3 +103,11 @@ def test_start_hour_is_strict(spark):
         "trip_start_timestamp string",
     )
     assert [r.h for r in df.select(T.start_hour().alias("h")).collect()] == [0, 12, None, None, None, None]
+
+
+def test_shortest_links_between_sets(spark, small_graph):
+    ids = lambda xs: spark.createDataFrame([(x,) for x in xs], "id long")
+    got = sorted(tuple(r) for r in shortest_links(small_graph, ids([1, 2, 5]), ids([4]), 10).collect())
+    assert got == [(1, 4, 2), (2, 4, 2)]
+    assert shortest_links(small_graph, ids([4]), ids([5]), 10).count() == 0
+    assert sorted(tuple(r) for r in shortest_links(small_graph, ids([5]), ids([1, 3]), 10).collect()) == [(5, 1, 1)]
