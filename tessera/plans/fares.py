@@ -103,7 +103,7 @@ def fares_linear_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- expected results as DuckDB SQL
 
 CLEAN_FARES_SQL = r"""
 SELECT fare, trip_miles, CAST(trip_seconds AS BIGINT) AS trip_seconds,

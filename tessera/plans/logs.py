@@ -109,6 +109,30 @@ def bytes_by_host_windows(lines: DataFrame) -> DataFrame:
     ).select("hostname", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "lines", "total_bytes")
 
 
+def error_bursts(lines: DataFrame) -> DataFrame:
+    """Per node address and five-minute event-time window: lines, WARN or ERROR lines, and their share.
+
+    Lines with no readable time count nowhere; lines naming no node address group under ''.
+    """
+    t = lines.select(
+        log_field("value", "hostname").alias("hostname"),
+        log_field("value", "log_level").isin("WARN", "ERROR").alias("problem"),
+        log_event_time("value").alias("timestamp"),
+    ).where(F.col("timestamp").isNotNull())
+    return (
+        t.groupBy("hostname", F.window("timestamp", HOST_WINDOW).alias("w"))
+        .agg(F.count(F.lit(1)).alias("lines"), F.count(F.when(F.col("problem"), 1)).alias("problem_lines"))
+        .select(
+            "hostname",
+            F.col("w.start").alias("window_start"),
+            F.col("w.end").alias("window_end"),
+            "lines",
+            "problem_lines",
+            (F.col("problem_lines") / F.col("lines")).alias("problem_share"),
+        )
+    )
+
+
 def distinct_blocks_by_host(lines: DataFrame) -> DataFrame:
     """Estimated distinct block ids per node address (HyperLogLog++, 2% relative error)."""
     t = lines.select(
@@ -231,6 +255,12 @@ def logs_bytes_by_host_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_stream(spark, df, "bytes_by_host_windows", "update", keys=["hostname", "window_start", "window_end"])
 
 
+def logs_error_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """WARN and ERROR lines per node per five-minute window, with their share of the node's lines."""
+    df = error_bursts(stream_lines(spark, data_dir))
+    return run_stream(spark, df, "error_bursts", "update", keys=["hostname", "window_start", "window_end"])
+
+
 def logs_distinct_blocks_by_host_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct block ids per node over the stream."""
     df = distinct_blocks_by_host(stream_lines(spark, data_dir))
@@ -308,7 +338,7 @@ def logs_stream_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     return _replay_with_restart(spark, data_dir, "stream_monitor", REFRESH, None)
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- expected results as DuckDB SQL
 # Over a view ``log_lines``; the same patterns in RE2. Two-digit years are read as 20xx.
 
 LOG_FIELDS_SQL = r"""
@@ -386,3 +416,15 @@ WITH m AS (
 SELECT line_no, ts AS timestamp, CAST(epoch(seen) - epoch(ts) AS BIGINT) AS lateness_seconds
 FROM m WHERE ts IS NOT NULL AND epoch(seen) - epoch(ts) > 5
 """
+
+LOGS_ERROR_BURSTS_SQL = f"""
+WITH t AS (
+  SELECT hostname, level IN ('WARN', 'ERROR') AS problem,
+    to_timestamp(epoch(ts) - epoch(ts) % 300) AT TIME ZONE 'UTC' AS window_start
+  FROM ({LOG_FIELDS_SQL}) WHERE ts IS NOT NULL
+)
+SELECT hostname, window_start, window_start + INTERVAL 300 SECOND AS window_end, CAST(count(*) AS BIGINT) AS lines,
+  CAST(count(*) FILTER (WHERE problem) AS BIGINT) AS problem_lines,
+  count(*) FILTER (WHERE problem) / count(*) AS problem_share
+FROM t GROUP BY hostname, window_start
+"""

@@ -201,7 +201,7 @@ def posts_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_quarantine(rejected, fresh_folder(spark, "quarantine/posts"))
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- expected results as DuckDB SQL
 # Independent statements of what each job returns, over a view named ``posts``; the tests
 # run them in DuckDB and compare results with the Spark jobs.
 

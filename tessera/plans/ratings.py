@@ -268,6 +268,32 @@ def ratings_top_titles_per_genre(spark: SparkSession, data_dir: str) -> DataFram
     )
 
 
+def user_genre_affinity(ratings: DataFrame, movies: DataFrame) -> DataFrame:
+    """Each rater's most-rated standard genre (ties by genre name) and its share of the rater's genre counts.
+
+    Ratings are first counted per (user, title), so a user's repeated ratings of one title
+    cross the catalogue join as one row; the per-user pick is a ``min`` over a struct, a
+    map-side-combinable aggregate.
+    """
+    per_pair = ratings.groupBy("userId", "movieId").agg(F.count(F.lit(1)).alias("n"))
+    g = genre_rows(per_pair, movies).groupBy("userId", "genre").agg(F.sum("n").alias("genre_ratings"))
+    best = g.groupBy("userId").agg(
+        F.min(F.struct((-F.col("genre_ratings")).alias("neg"), F.col("genre").alias("genre"))).alias("b"),
+        F.sum("genre_ratings").alias("all_genre_ratings"),
+    )
+    return best.select(
+        "userId",
+        F.col("b.genre").alias("top_genre"),
+        (-F.col("b.neg")).alias("genre_ratings"),
+        ((-F.col("b.neg")) / F.col("all_genre_ratings")).alias("share"),
+    )
+
+
+def ratings_user_genre_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each rater's most-rated standard genre and its share of the rater's genre counts."""
+    return user_genre_affinity(load_ratings(spark, data_dir), load_movies(spark, data_dir))
+
+
 def training_matrix(ratings: DataFrame) -> DataFrame:
     """Each user's mean valid rating (0.5 to 5.0) per title, with 32-bit ids as ALS requires."""
     return (
@@ -320,7 +346,7 @@ def ratings_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     return recommendations(load_ratings(spark, data_dir), load_movies(spark, data_dir))
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- expected results as DuckDB SQL
 # Over views ``ratings`` and ``movies``. UTC dates come from day numbers, so no zone applies.
 
 RATINGS_LABELLED_SQL = """
@@ -453,3 +479,10 @@ r AS (
 )
 SELECT genre, rank, movieId, title, average_rating, num_ratings FROM r WHERE rank <= 10
 """
+
+RATINGS_USER_GENRE_AFFINITY_SQL = f"""
+WITH g AS (SELECT userId, genre, count(*) AS c FROM ({GENRE_ROWS_SQL}) GROUP BY userId, genre),
+r AS (SELECT *, row_number() OVER (PARTITION BY userId ORDER BY c DESC, genre) AS k,
+        sum(c) OVER (PARTITION BY userId) AS total FROM g)
+SELECT userId, genre AS top_genre, CAST(c AS BIGINT) AS genre_ratings, c / total AS share FROM r WHERE k = 1
+"""

@@ -166,7 +166,7 @@ def trips_graph_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return trips_job(spark, table_path(data_dir, "trips"), fresh_folder(spark, "reports/trips"))
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- expected results as DuckDB SQL
 
 POSTS_REPORT_SQL = r"""
 SELECT CAST(count(*) AS BIGINT) AS total_rows,

@@ -200,6 +200,18 @@ def trips_pair_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def trips_hourly_flows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips and total fare per ordered area pair and local start hour (NULL hour when unreadable)."""
+    t = load_trips(spark, data_dir).where(
+        F.col("pickup_community_area").isNotNull() & F.col("dropoff_community_area").isNotNull()
+    )
+    return t.groupBy(
+        F.col("pickup_community_area").cast("long").alias("src"),
+        F.col("dropoff_community_area").cast("long").alias("dst"),
+        start_hour().alias("HourOfDay"),
+    ).agg(F.count(F.lit(1)).alias("trips"), F.sum("fare").alias("total_fare"))
+
+
 def trips_degrees(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips out and in, and distinct neighbour areas, per area."""
     return degrees(area_graph(load_trips(spark, data_dir)))
@@ -216,7 +228,7 @@ def trips_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_quarantine(rejected, fresh_folder(spark, "quarantine/trips"))
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- expected results as DuckDB SQL
 # Over a view ``trips``. Graph searches are recursive CTEs; PageRank is unrolled step by step.
 
 TRIP_EDGES_SQL = """
@@ -397,3 +409,12 @@ SELECT trip_id, CASE
   WHEN trip_seconds IS NULL THEN 'no_seconds' END AS reason
 FROM trips WHERE reason IS NOT NULL
 """
+
+TRIPS_HOURLY_FLOWS_SQL = r"""
+SELECT CAST(pickup_community_area AS BIGINT) AS src, CAST(dropoff_community_area AS BIGINT) AS dst,
+  CAST(hour(CASE WHEN regexp_full_match(trip_start_timestamp, '\d{2}/\d{2}/\d{4} \d{2}:\d{2}:\d{2} (AM|PM)')
+        THEN try_strptime(trip_start_timestamp, '%m/%d/%Y %I:%M:%S %p') END) AS INTEGER) AS HourOfDay,
+  CAST(count(*) AS BIGINT) AS trips, sum(fare) AS total_fare
+FROM trips WHERE pickup_community_area IS NOT NULL AND dropoff_community_area IS NOT NULL
+GROUP BY 1, 2, 3
+"""

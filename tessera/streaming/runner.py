@@ -11,7 +11,6 @@ checkpoint is written exactly once. The final result of the stream is then read
 
 from __future__ import annotations
 
-import time
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -75,32 +74,14 @@ def run_for(query: StreamingQuery, seconds: float) -> None:
     query.stop()
 
 
-def _caught_up(query: StreamingQuery) -> bool | None:
-    """True when the last batch ended at every source's latest offset; None if unknown."""
-    progress = query.lastProgress
-    if not progress or not progress.get("sources"):
-        return False
-    ends = [(src.get("endOffset"), src.get("latestOffset")) for src in progress["sources"]]
-    if any(latest is None for _, latest in ends):
-        return None
-    return all(end == latest for end, latest in ends) and not query.status["isTriggerActive"]
+def run_to_end(query: StreamingQuery) -> None:
+    """Wait until everything available has been processed and committed, then stop cleanly.
 
-
-def run_to_end(query: StreamingQuery, poll_seconds: float = 0.2) -> None:
-    """Wait until everything available when called has been processed, then stop cleanly.
-
-    A query on an available-now trigger stops by itself. A query on a processing-time
-    trigger is stopped as soon as its last batch has reached every source's latest offset,
-    rather than after one more, empty, trigger interval.
+    On a processing-time trigger this returns after the first trigger that finds no new
+    data, so it can take up to one trigger interval longer than the last batch.
     """
-    while query.isActive:
-        state = _caught_up(query)
-        if state is None:
-            query.processAllAvailable()
-            break
-        if state:
-            break
-        time.sleep(poll_seconds)
+    if query.isActive:
+        query.processAllAvailable()
     query.stop()
     exc = query.exception()
     if exc is not None:

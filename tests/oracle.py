@@ -1,4 +1,4 @@
-"""Run reference SQL in DuckDB over the same Parquet tables and compare with a Spark result."""
+"""Run the DuckDB statements of expected results over the same Parquet tables and compare with Spark."""
 
 from __future__ import annotations
 

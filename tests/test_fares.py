@@ -19,7 +19,7 @@ CASES = [
 
 @pytest.mark.parametrize("job,sql,rel", CASES, ids=[c[0].__name__ for c in CASES])
 @pytest.mark.parametrize("which", ["sf001", "odd"])
-def test_matches_reference_sql(spark, request, which, job, sql, rel):
+def test_matches_duckdb_statement(spark, request, which, job, sql, rel):
     folder = request.getfixturevalue(which)
     assert_same(job(spark, folder), run_sql(sql, folder), rel=rel)
 

@@ -24,12 +24,13 @@ CASES = [
     (L.logs_late_lines, L.LOGS_LATE_LINES_SQL),
     (L.logs_info_by_host_resumed, L.LOGS_INFO_BY_HOST_RESUMED_SQL),
     (L.logs_stream_monitor, L.LOGS_STREAM_MONITOR_SQL),
+    (L.logs_error_bursts, L.LOGS_ERROR_BURSTS_SQL),
 ]
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 @pytest.mark.parametrize("which", ["sf001", "odd"])
-def test_matches_reference_sql(spark, request, which, job, sql):
+def test_matches_duckdb_statement(spark, request, which, job, sql):
     folder = request.getfixturevalue(which)
     assert_same(job(spark, folder), run_sql(sql, folder))
 

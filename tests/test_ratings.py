@@ -22,12 +22,13 @@ CASES = [
     (R.ratings_genre_mean, R.RATINGS_GENRE_MEAN_SQL),
     (R.ratings_movie_stats, R.RATINGS_MOVIE_STATS_SQL),
     (R.ratings_top_titles_per_genre, R.RATINGS_TOP_TITLES_PER_GENRE_SQL),
+    (R.ratings_user_genre_affinity, R.RATINGS_USER_GENRE_AFFINITY_SQL),
 ]
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 @pytest.mark.parametrize("which", ["sf001", "odd"])
-def test_matches_reference_sql(spark, request, which, job, sql):
+def test_matches_duckdb_statement(spark, request, which, job, sql):
     folder = request.getfixturevalue(which)
     assert_same(job(spark, folder), run_sql(sql, folder))
 

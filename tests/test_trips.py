@@ -25,12 +25,13 @@ CASES = [
     (T.trips_pagerank, T.TRIPS_PAGERANK_SQL),
     (T.trips_pagerank_all, T.TRIPS_PAGERANK_ALL_SQL),
     (T.trips_quarantine, T.TRIPS_QUARANTINE_SQL),
+    (T.trips_hourly_flows, T.TRIPS_HOURLY_FLOWS_SQL),
 ]
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 @pytest.mark.parametrize("which", ["sf001", "odd"])
-def test_matches_reference_sql(spark, request, which, job, sql):
+def test_matches_duckdb_statement(spark, request, which, job, sql):
     folder = request.getfixturevalue(which)
     assert_same(job(spark, folder), run_sql(sql, folder), rel=1e-6)
 
