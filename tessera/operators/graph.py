@@ -216,35 +216,41 @@ def pagerank_tolerance(
     raise NoConvergence(f"PageRank did not reach tolerance {tol} in {max_steps} steps")
 
 
+def _union_all(levels: list[DataFrame]) -> DataFrame:
+    """A flat union of checkpointed levels (the plan stays one level deep, however many levels)."""
+    out = levels[0]
+    for df in levels[1:]:
+        out = out.unionByName(df)
+    return out
+
+
 def hops_to(g: Graph, landmark: int, max_hops: int | None = 10) -> DataFrame:
     """Fewest directed edges from each vertex to ``landmark`` (breadth-first, on reversed edges).
 
     Returns ``(id, landmark, distance)`` for every vertex other than the landmark that reaches
-    it within ``max_hops`` (no limit when None). Only the frontier is joined at each step.
+    it within ``max_hops`` (no limit when None). Only the frontier is joined at each step;
+    each depth's new vertices are checkpointed once, and the visited set is their union.
     """
     rev = _checkpointed(
         g.edges.where(F.col("src") != F.col("dst")).select("src", "dst").distinct()
     )
-    seen = _checkpointed(g.vertices.where(F.col("id") == landmark).select("id", F.lit(0).alias("distance")))
-    frontier = seen
-    held = _Steps()
+    levels = [_checkpointed(g.vertices.where(F.col("id") == landmark).select("id", F.lit(0).alias("distance")))]
+    frontier = levels[0]
     depth = 0
     while max_hops is None or depth < max_hops:
         depth += 1
-        nxt = held.hold(
+        nxt = _checkpointed(
             frontier.join(rev, F.col("id") == F.col("dst"))
             .select(F.col("src").alias("id"))
             .distinct()
-            .join(seen, "id", "left_anti")
+            .join(_union_all(levels), "id", "left_anti")
             .select("id", F.lit(depth).alias("distance"))
         )
-        if nxt.count() == 0:
+        if nxt.isEmpty():
             break
-        seen = held.hold(seen.unionByName(nxt))
-        seen.count()
+        levels.append(nxt)
         frontier = nxt
-        held.release_older(keep=4)
-    return seen.where(F.col("distance") > 0).select(
+    return _union_all(levels).where(F.col("distance") > 0).select(
         "id", F.lit(landmark).cast("long").alias("landmark"), F.col("distance").cast("int")
     )
 
@@ -263,25 +269,22 @@ def shortest_links(g: Graph, sources: DataFrame, targets: DataFrame, max_hops: i
     start = targets.select(F.col("id").alias("t")).distinct().join(
         g.vertices.select(F.col("id").alias("t")), "t", "left_semi"
     )
-    seen = _checkpointed(start.select("t", F.col("t").alias("v")))
-    frontier = seen
-    held = _Steps()
+    levels = [_checkpointed(start.select("t", F.col("t").alias("v")))]
+    frontier = levels[0]
     for depth in range(1, max_hops + 1):
-        nxt = held.hold(
+        nxt = _checkpointed(
             frontier.join(rev, F.col("v") == F.col("dst"))
             .select("t", F.col("src").alias("v"))
             .distinct()
-            .join(seen, ["t", "v"], "left_anti")
+            .join(_union_all(levels), ["t", "v"], "left_anti")
         )
-        if nxt.count() == 0:
+        if nxt.isEmpty():
             break
-        hits = nxt.join(src_ids, "v").where(F.col("v") != F.col("t"))
-        if hits.count() > 0:
+        hits = _checkpointed(nxt.join(src_ids, "v").where(F.col("v") != F.col("t")))
+        if not hits.isEmpty():
             return hits.select(F.col("v").alias("src"), F.col("t").alias("dst"), F.lit(depth).alias("distance"))
-        seen = held.hold(seen.unionByName(nxt))
-        seen.count()
+        levels.append(nxt)
         frontier = nxt
-        held.release_older(keep=4)
     spark = g.edges.sparkSession
     return spark.createDataFrame([], "src long, dst long, distance int")
 
@@ -300,32 +303,30 @@ def all_pairs_hops(g: Graph, max_hops: int | None = None) -> DataFrame:
     """Fewest directed edges between every ordered pair of distinct connected vertices.
 
     A breadth-first search from all sources at once: each step extends only the pairs found
-    at the previous depth, and pairs already reached are removed with an anti-join.
+    at the previous depth, and pairs already reached are removed with an anti-join against
+    the union of the checkpointed earlier depths. Each pair is written once.
     """
     links = _checkpointed(g.edges.where(F.col("src") != F.col("dst")).select("src", "dst").distinct())
-    frontier = _checkpointed(
-        links.select(F.col("src").alias("s"), F.col("dst").alias("t"), F.lit(1).alias("distance"))
-    )
-    reached = frontier
-    held = _Steps()
+    levels = [
+        _checkpointed(links.select(F.col("src").alias("s"), F.col("dst").alias("t"), F.lit(1).alias("distance")))
+    ]
+    frontier = levels[0]
     depth = 1
     while max_hops is None or depth < max_hops:
         depth += 1
-        nxt = held.hold(
+        nxt = _checkpointed(
             frontier.join(links, F.col("t") == F.col("src"))
             .select(F.col("s"), F.col("dst").alias("t"))
             .where(F.col("s") != F.col("t"))
             .distinct()
-            .join(reached, ["s", "t"], "left_anti")
+            .join(_union_all(levels).select("s", "t"), ["s", "t"], "left_anti")
             .select("s", "t", F.lit(depth).alias("distance"))
         )
-        if nxt.count() == 0:
+        if nxt.isEmpty():
             break
-        reached = held.hold(reached.unionByName(nxt))
-        reached.count()
+        levels.append(nxt)
         frontier = nxt
-        held.release_older(keep=4)
-    return reached.select(
+    return _union_all(levels).select(
         F.col("s").alias("src"), F.col("t").alias("dst"), F.col("distance").cast("int")
     )
 
