@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -128,20 +129,35 @@ class _Steps:
         self.held.clear()
 
 
+def _partitions(df: DataFrame) -> int:
+    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def _cached_by(df: DataFrame, key: str) -> DataFrame:
+    """Hash-partition ``df`` by ``key`` and cache it, so loop joins on ``key`` never reshuffle it.
+
+    A cached table keeps its partitioning (a checkpointed one does not); a lost block is
+    rebuilt from the table's short lineage.
+    """
+    out = df.repartition(_partitions(df), key).persist(StorageLevel.MEMORY_AND_DISK)
+    out.count()
+    return out
+
+
 def _links(edges: DataFrame, weight: str | None) -> DataFrame:
     """Transition probabilities ``p(src, dst)`` from (optionally weighted) edges.
 
     Edges are collapsed per pair first; with ``weight``, NULL and non-positive weights are
-    ignored. Out-totals are joined back on ``src`` (one row per source vertex).
+    ignored. The table is hash-partitioned by ``src`` and checkpointed once, so iterations
+    that keep their vertex state partitioned by ``id`` join it without shuffling it again.
     """
     if weight is None:
         pairs = collapse_edges(edges, name="w")
     else:
         pairs = edges.where(F.col(weight) > 0).groupBy("src", "dst").agg(F.sum(weight).alias("w"))
     out = pairs.groupBy("src").agg(F.sum("w").alias("out_w"))
-    return _checkpointed(
-        pairs.join(out, "src").select("src", "dst", (F.col("w") / F.col("out_w")).alias("p"))
-    )
+    p = pairs.join(out, "src").select("src", "dst", (F.col("w") / F.col("out_w")).alias("p"))
+    return _cached_by(p, "src")
 
 
 def _rescale(ranks: DataFrame, col: str) -> DataFrame:
@@ -163,7 +179,7 @@ def pagerank_fixed(
     """
     edges = g.edges.select("src", "dst").distinct() if distinct_pairs else g.edges
     links = _links(edges, weight)
-    ids = _checkpointed(g.vertices.select("id"))
+    ids = _checkpointed(g.vertices.select("id").repartition(_partitions(links), "id"))
     ranks = ids.select("id", F.lit(1.0).alias("r"))
     held = _Steps()
     for _ in range(steps):
@@ -176,7 +192,10 @@ def pagerank_fixed(
             ids.join(msgs, "id", "left")
             .select("id", (F.lit(reset) + F.lit(1 - reset) * F.coalesce(F.col("s"), F.lit(0.0))).alias("r"))
         )
-    return _rescale(_checkpointed(ranks), "r").withColumnRenamed("r", "pagerank")
+    final = _checkpointed(ranks)
+    held.close()
+    links.unpersist()
+    return _rescale(final, "r").withColumnRenamed("r", "pagerank")
 
 
 def pagerank_tolerance(
@@ -191,13 +210,16 @@ def pagerank_tolerance(
     """
     links = _links(g.edges, None)
     held = _Steps()
-    state = _checkpointed(g.vertices.select("id", F.lit(reset).alias("r"), F.lit(reset).alias("d")))
+    state = _checkpointed(
+        g.vertices.select("id", F.lit(reset).alias("r"), F.lit(reset).alias("d")).repartition(_partitions(links), "id")
+    )
     largest = reset
     for _ in range(max_steps):
         if largest is None or largest <= tol:
-            out = _rescale(_checkpointed(state.select("id", "r")), "r").withColumnRenamed("r", "pagerank")
+            final = _checkpointed(state.select("id", "r"))
             held.close()
-            return out
+            links.unpersist()
+            return _rescale(final, "r").withColumnRenamed("r", "pagerank")
         active = state.where(F.col("d") > tol)
         msgs = (
             active.join(links, F.col("id") == F.col("src"))
@@ -231,9 +253,7 @@ def hops_to(g: Graph, landmark: int, max_hops: int | None = 10) -> DataFrame:
     it within ``max_hops`` (no limit when None). Only the frontier is joined at each step;
     each depth's new vertices are checkpointed once, and the visited set is their union.
     """
-    rev = _checkpointed(
-        g.edges.where(F.col("src") != F.col("dst")).select("src", "dst").distinct()
-    )
+    rev = _cached_by(g.edges.where(F.col("src") != F.col("dst")).select("src", "dst").distinct(), "dst")
     levels = [_checkpointed(g.vertices.where(F.col("id") == landmark).select("id", F.lit(0).alias("distance")))]
     frontier = levels[0]
     depth = 0
@@ -250,6 +270,7 @@ def hops_to(g: Graph, landmark: int, max_hops: int | None = 10) -> DataFrame:
             break
         levels.append(nxt)
         frontier = nxt
+    rev.unpersist()
     return _union_all(levels).where(F.col("distance") > 0).select(
         "id", F.lit(landmark).cast("long").alias("landmark"), F.col("distance").cast("int")
     )
@@ -264,7 +285,7 @@ def shortest_links(g: Graph, sources: DataFrame, targets: DataFrame, max_hops: i
     ``(src, dst, distance)`` for every source-target pair at that depth, and nothing when no
     pair is linked within ``max_hops``. A vertex in both sets is not paired with itself.
     """
-    rev = _checkpointed(g.edges.where(F.col("src") != F.col("dst")).select("src", "dst").distinct())
+    rev = _cached_by(g.edges.where(F.col("src") != F.col("dst")).select("src", "dst").distinct(), "dst")
     src_ids = _checkpointed(sources.select(F.col("id").alias("v")).distinct())
     start = targets.select(F.col("id").alias("t")).distinct().join(
         g.vertices.select(F.col("id").alias("t")), "t", "left_semi"
@@ -282,9 +303,11 @@ def shortest_links(g: Graph, sources: DataFrame, targets: DataFrame, max_hops: i
             break
         hits = _checkpointed(nxt.join(src_ids, "v").where(F.col("v") != F.col("t")))
         if not hits.isEmpty():
+            rev.unpersist()
             return hits.select(F.col("v").alias("src"), F.col("t").alias("dst"), F.lit(depth).alias("distance"))
         levels.append(nxt)
         frontier = nxt
+    rev.unpersist()
     spark = g.edges.sparkSession
     return spark.createDataFrame([], "src long, dst long, distance int")
 
@@ -306,7 +329,7 @@ def all_pairs_hops(g: Graph, max_hops: int | None = None) -> DataFrame:
     at the previous depth, and pairs already reached are removed with an anti-join against
     the union of the checkpointed earlier depths. Each pair is written once.
     """
-    links = _checkpointed(g.edges.where(F.col("src") != F.col("dst")).select("src", "dst").distinct())
+    links = _cached_by(g.edges.where(F.col("src") != F.col("dst")).select("src", "dst").distinct(), "src")
     levels = [
         _checkpointed(links.select(F.col("src").alias("s"), F.col("dst").alias("t"), F.lit(1).alias("distance")))
     ]
@@ -326,6 +349,7 @@ def all_pairs_hops(g: Graph, max_hops: int | None = None) -> DataFrame:
             break
         levels.append(nxt)
         frontier = nxt
+    links.unpersist()
     return _union_all(levels).select(
         F.col("s").alias("src"), F.col("t").alias("dst"), F.col("distance").cast("int")
     )
@@ -337,7 +361,7 @@ def connected_components(g: Graph, max_steps: int = 1000) -> DataFrame:
     Minimum-label propagation over edges taken in both directions; stops when no label changes.
     """
     both = g.edges.select("src", "dst").unionByName(g.edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    links = _checkpointed(both.where(F.col("src") != F.col("dst")).distinct())
+    links = _cached_by(both.where(F.col("src") != F.col("dst")).distinct(), "src")
     labels = _checkpointed(g.vertices.select("id", F.col("id").alias("component")))
     held = _Steps()
     for _ in range(max_steps):
@@ -354,7 +378,10 @@ def connected_components(g: Graph, max_steps: int = 1000) -> DataFrame:
             )
         )
         if nxt.where(F.col("changed")).count() == 0:
-            return nxt.select("id", "component")
+            final = _checkpointed(nxt.select("id", "component"))
+            held.close()
+            links.unpersist()
+            return final
         labels = nxt.select("id", "component")
         held.release_older()
     raise NoConvergence(f"components did not settle in {max_steps} steps")
