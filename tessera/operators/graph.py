@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tessera.operators.aggregates import min_over
+from tessera.workspace import cut_lineage
 
 
 @dataclass(frozen=True)
@@ -93,11 +94,7 @@ def degrees(g: Graph) -> DataFrame:
 
 
 def _checkpointed(df: DataFrame) -> DataFrame:
-    """Write ``df`` to the shared checkpoint folder, computing it once (cached while it is written)."""
-    df = df.persist()
-    out = df.checkpoint(eager=True)
-    df.unpersist()
-    return out
+    return cut_lineage(df)
 
 
 class _Steps:

@@ -14,6 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tessera.workspace import cut_lineage
+
 
 def max_before(
     df: DataFrame, value: str, order: Sequence[str], name: str, slices: int | None = None
@@ -25,11 +27,7 @@ def max_before(
     """
     spark = df.sparkSession
     n = slices or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    staged = (
-        df.repartitionByRange(n, *order)
-        .withColumn("_slice", F.spark_partition_id())
-        .checkpoint(eager=True)
-    )
+    staged = cut_lineage(df.repartitionByRange(n, *order).withColumn("_slice", F.spark_partition_id()))
     per_slice = staged.groupBy("_slice").agg(F.max(value).alias("_slice_max"))
     # Slices are few (one per partition), so one ordered window over them is bounded.
     before_slice = per_slice.withColumn(

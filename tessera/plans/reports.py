@@ -19,7 +19,7 @@ from tessera.operators.graph import Graph, pagerank_fixed, pagerank_tolerance
 from tessera.plans import fares, posts, ratings, trips
 from tessera.sources.sinks import write_csv
 from tessera.sources.tables import configure_object_store, read_export, table_path
-from tessera.workspace import fresh_folder
+from tessera.workspace import cut_lineage, fresh_folder
 
 RATINGS_SCHEMA = T.StructType(
     [
@@ -69,8 +69,8 @@ def posts_job(spark: SparkSession, source: str, output_root: str, env: Mapping[s
         .withColumn("time_period", posts.day_part("hour_of_day"))
         .groupBy("longitude_rounded", "latitude_rounded", "time_period", "weekday")
         .agg(F.count(F.lit(1)).alias("n"))
-        .checkpoint(eager=True)
     )
+    fine = cut_lineage(fine)
     grid = (
         fine.groupBy("longitude_rounded", "latitude_rounded")
         .agg(F.sum("n").alias("count"))
@@ -108,7 +108,7 @@ def ratings_job(
     configure_object_store(spark, env)
     r = read_export(spark, ratings_source, RATINGS_SCHEMA)
     m = read_export(spark, movies_source, MOVIES_SCHEMA)
-    users = ratings.user_counts(r).checkpoint(eager=True)
+    users = cut_lineage(ratings.user_counts(r))
     segments = users.groupBy("user_category").agg(F.count(F.lit(1)).alias("user_count"))
     write_csv(ratings.by_band(r), f"{output_root}/ratings_by_band", single_file=True)
     write_csv(ratings.by_half_year(r), f"{output_root}/ratings_by_half_year", single_file=True)
@@ -124,7 +124,7 @@ def trips_job(spark: SparkSession, source: str, output_root: str, env: Mapping[s
     """Build the area graph from typed trips, rank areas two ways, publish rankings and clean fares."""
     configure_object_store(spark, env)
     t = read_export(spark, source, TRIPS_SCHEMA)
-    vertices = trips.area_vertices(t).checkpoint(eager=True)
+    vertices = cut_lineage(trips.area_vertices(t))
     edges = trips.trip_edges(t)
     g = Graph(vertices, edges)
     write_csv(trips.top_ranked(pagerank_tolerance(g, tol=0.01)), f"{output_root}/trips_pagerank", single_file=True)

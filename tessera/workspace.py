@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def work_root(spark: SparkSession) -> str:
@@ -26,3 +26,15 @@ def work_root(spark: SparkSession) -> str:
 def fresh_folder(spark: SparkSession, kind: str) -> str:
     """A new, never used folder path under the work root, for one run of one job."""
     return f"{work_root(spark)}/tessera/{kind}/{uuid.uuid4().hex}"
+
+
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the shared checkpoint folder and return it read back from there.
+
+    The input is cached while it is written, so it is computed once, not twice; the result
+    survives lost executors without recomputing its lineage.
+    """
+    cached = df.persist()
+    out = cached.checkpoint(eager=True)
+    cached.unpersist()
+    return out
