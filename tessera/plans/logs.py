@@ -19,7 +19,7 @@ from tessera.sources.feeds import read_table_stream, stage_feed
 from tessera.sources.tables import read_table
 from tessera.streaming.aggregations import running_total, sliding_count, with_lateness
 from tessera.streaming.jobs import ResumableStream
-from tessera.streaming.runner import final_table, run_to_end, start_stream
+from tessera.streaming.runner import final_table, run_to_end, run_until_rows, start_stream
 from tessera.workspace import fresh_folder
 
 LATENESS = "5 seconds"
@@ -187,11 +187,19 @@ def run_stream(
     mode: str,
     keys: list[str] | None = None,
     every: str | None = None,
+    rows: int | None = None,
 ) -> DataFrame:
-    """Run a streaming DataFrame to the end of its input and return its final result."""
+    """Run a streaming DataFrame to the end of its input and return its final result.
+
+    ``rows``, when the input size is known, lets a processing-time query stop right after
+    the batch that reads the last row.
+    """
     sink = fresh_folder(spark, f"streams/{kind}")
     query = start_stream(df, f"{sink}/out", f"{sink}/checkpoint", mode, every=every)
-    run_to_end(query)
+    if rows is None:
+        run_to_end(query)
+    else:
+        run_until_rows(query, rows)
     return final_table(spark, f"{sink}/out", mode, df.schema, keys)
 
 
@@ -229,7 +237,8 @@ def logs_bytes_by_host(spark: SparkSession, data_dir: str) -> DataFrame:
 def logs_info_by_host(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running INFO block-line count per node, whole table every 15 s, largest first."""
     df = ranked_hosts(info_by_host(stream_lines(spark, data_dir)), "entry_count")
-    return ranked_hosts(run_stream(spark, df, "info_by_host", "complete", every=REFRESH), "entry_count")
+    rows = load_lines(spark, data_dir).count()
+    return ranked_hosts(run_stream(spark, df, "info_by_host", "complete", every=REFRESH, rows=rows), "entry_count")
 
 
 def logs_info_top_hosts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -322,9 +331,10 @@ def _replay_with_restart(spark: SparkSession, data_dir: str, kind: str, every: s
     order = ["received_at", "line_no"]
     stage_feed(first, feed, 4, order)
     job = info_monitor(spark, feed, f"{folder}/job", every=every, files_per_batch=files_per_batch)
-    job.run_until_caught_up()
+    # Each wave's size is known, so the job stops right after the batch that completes it.
+    job.run_until_rows(first.count())
     stage_feed(second, feed, 4, order, append=True)
-    job.run_until_caught_up()
+    job.run_until_rows(second.count())
     return ranked_hosts(job.result(), "entry_count")
 
 

@@ -7,7 +7,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tessera.streaming.runner import final_table, run_to_end, start_stream
+from tessera.streaming.runner import final_table, run_to_end, run_until_rows, start_stream
 
 
 class ResumableStream:
@@ -62,6 +62,10 @@ class ResumableStream:
         """Process everything available now, then stop."""
         run_to_end(self.start())
 
+    def run_until_rows(self, rows: int) -> None:
+        """Run until this start's committed batches have read ``rows`` rows, then stop."""
+        run_until_rows(self.start(), rows)
+
     def result(self) -> DataFrame:
         """The job's current result table, read from the sink."""
         schema = self._schema if self._schema is not None else self.build().schema

@@ -11,6 +11,7 @@ checkpoint is written exactly once. The final result of the stream is then read
 
 from __future__ import annotations
 
+import time
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -74,6 +75,29 @@ def run_for(query: StreamingQuery, seconds: float) -> None:
     query.stop()
 
 
+def run_until_rows(query: StreamingQuery, rows: int, poll_seconds: float = 0.1) -> None:
+    """Stop a query once its committed batches have read ``rows`` input rows in this run.
+
+    For feeds whose size is known (a staged replay), this stops right after the last batch
+    instead of waiting for the next, empty, trigger. Progress is reported only after a
+    batch's sink write and commit, so every counted row is in the sink.
+    """
+    while query.isActive:
+        progress = query.recentProgress
+        done = sum({p["batchId"]: p["numInputRows"] for p in progress}.values())
+        if done >= rows:
+            break
+        if len(progress) >= 100:
+            # Older progress entries have been dropped; fall back to the trigger-based wait.
+            query.processAllAvailable()
+            break
+        time.sleep(poll_seconds)
+    query.stop()
+    exc = query.exception()
+    if exc is not None:
+        raise exc
+
+
 def run_to_end(query: StreamingQuery) -> None:
     """Wait until everything available has been processed and committed, then stop cleanly.
 
