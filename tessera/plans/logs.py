@@ -310,7 +310,8 @@ def info_monitor(spark: SparkSession, feed: str, folder: str, every: str | None
 def _arrival_waves(lines: DataFrame, waves: int = 2) -> list[DataFrame]:
     """Split a table into consecutive arrival waves by ``received_at`` quantiles."""
     qs = [i / waves for i in range(1, waves)]
-    cuts = lines.agg(F.percentile_approx(F.unix_micros("received_at"), qs, 10000)).first()[0]
+    # An empty table has no quantiles: it is then a single (empty) wave.
+    cuts = [c for c in (lines.agg(F.percentile_approx(F.unix_micros("received_at"), qs, 10000)).first()[0] or []) if c is not None]
     at = F.unix_micros("received_at")
     out, lo = [], None
     for c in [*cuts, None]:
