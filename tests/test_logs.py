@@ -3,7 +3,6 @@ import os
 import time
 
 import pytest
-from pyspark.sql import functions as F
 
 from tessera.plans import logs as L
 from tessera.streaming.jobs import ResumableStream
