@@ -163,6 +163,25 @@ def block_lifecycle(lines: DataFrame) -> DataFrame:
     )
 
 
+def block_failures(lines: DataFrame) -> DataFrame:
+    """Per block id named by WARN or ERROR lines: those lines, distinct node addresses, first time.
+
+    Counts are pre-aggregated per (block, node) so a block with many failure lines is
+    combined map-side.
+    """
+    t = lines.where(log_field("value", "log_level").isin("WARN", "ERROR")).select(
+        log_field("value", "block_id").alias("block_id"),
+        log_field("value", "hostname").alias("hostname"),
+        log_event_time("value").alias("timestamp"),
+    ).where(F.col("block_id") != "")
+    per_host = t.groupBy("block_id", "hostname").agg(F.count(F.lit(1)).alias("n"), F.min("timestamp").alias("first"))
+    return per_host.groupBy("block_id").agg(
+        F.sum("n").alias("failure_lines"),
+        F.count(F.when(F.col("hostname") != "", F.lit(1))).alias("hosts"),
+        F.min("first").alias("first_failure"),
+    )
+
+
 def late_lines(lines: DataFrame, allowance_seconds: int = 5) -> DataFrame:
     """Lines more than ``allowance_seconds`` behind the latest event time seen before them.
 
@@ -281,6 +300,11 @@ def logs_block_lifecycle(spark: SparkSession, data_dir: str) -> DataFrame:
     return block_lifecycle(load_lines(spark, data_dir))
 
 
+def logs_block_failures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Blocks named by WARN or ERROR lines, with those lines, node addresses and first failure time."""
+    return block_failures(load_lines(spark, data_dir))
+
+
 def logs_late_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines arriving more than 5 s behind the latest event time already seen."""
     return late_lines(load_lines(spark, data_dir))
@@ -439,3 +463,9 @@ SELECT hostname, window_start, window_start + INTERVAL 300 SECOND AS window_end,
   count(*) FILTER (WHERE problem) / count(*) AS problem_share
 FROM t GROUP BY hostname, window_start
 """
+
+LOGS_BLOCK_FAILURES_SQL = f"""
+SELECT block_id, CAST(count(*) AS BIGINT) AS failure_lines,
+  CAST(count(DISTINCT CASE WHEN hostname <> '' THEN hostname END) AS BIGINT) AS hosts, min(ts) AS first_failure
+FROM ({LOG_FIELDS_SQL}) WHERE level IN ('WARN', 'ERROR') AND block_id <> '' GROUP BY block_id
+"""

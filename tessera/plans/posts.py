@@ -8,7 +8,7 @@ the session time zone: times are wall-clock ``TIMESTAMP_NTZ`` values shifted by
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.geo import cell_label, grid_cell
@@ -182,6 +182,24 @@ def posts_distinct_cells_approx(spark: SparkSession, data_dir: str) -> DataFrame
     return g.agg(F.approx_count_distinct(cell, 0.02).cast("long").alias("cells"))
 
 
+def posts_hot_cells_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cells whose posts in one UTC hour exceed twice the cell's mean per hour of the day.
+
+    The mean spreads the cell's posts with a known hour over all 24 hours. Counts are taken
+    per (cell, hour) first; the per-cell total is a window over that aggregate, at most 24
+    rows per cell. Cells with a NULL coordinate and posts with no hour are left out.
+    """
+    g = gridded(load_posts(spark, data_dir)).where(
+        F.col("longitude_rounded").isNotNull() & F.col("latitude_rounded").isNotNull() & F.col("hour_of_day").isNotNull()
+    )
+    counts = count_by(g, "longitude_rounded", "latitude_rounded", "hour_of_day")
+    cell = Window.partitionBy("longitude_rounded", "latitude_rounded")
+    with_mean = counts.withColumn("hourly_mean", F.sum("count").over(cell) / F.lit(24.0))
+    return with_mean.where(F.col("count") > F.lit(2) * F.col("hourly_mean")).select(
+        "longitude_rounded", "latitude_rounded", "hour_of_day", "count", "hourly_mean"
+    )
+
+
 def quarantine_reasons(posts: DataFrame) -> DataFrame:
     """Rows that cannot be placed in time or space, with the first failing check."""
     tz_ok = F.trim(F.col("timezone")).rlike(DECIMAL_TEXT)
@@ -307,3 +325,12 @@ SELECT post_id, CASE
       THEN 'bad_coordinates' END AS reason
 FROM posts WHERE reason IS NOT NULL
 """
+
+POSTS_HOT_CELLS_BY_HOUR_SQL = f"""
+WITH c AS (
+  SELECT lon_r AS longitude_rounded, lat_r AS latitude_rounded, hour_of_day, CAST(count(*) AS BIGINT) AS count
+  FROM ({USABLE_POSTS_SQL}) WHERE lon_r IS NOT NULL AND lat_r IS NOT NULL AND hour_of_day IS NOT NULL
+  GROUP BY ALL
+), m AS (SELECT *, sum(count) OVER (PARTITION BY longitude_rounded, latitude_rounded) / 24.0 AS hourly_mean FROM c)
+SELECT * FROM m WHERE count > 2 * hourly_mean
+"""

@@ -24,6 +24,7 @@ CASES = [
     (L.logs_info_by_host_resumed, L.LOGS_INFO_BY_HOST_RESUMED_SQL),
     (L.logs_stream_monitor, L.LOGS_STREAM_MONITOR_SQL),
     (L.logs_error_bursts, L.LOGS_ERROR_BURSTS_SQL),
+    (L.logs_block_failures, L.LOGS_BLOCK_FAILURES_SQL),
 ]
 
 

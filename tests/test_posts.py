@@ -20,6 +20,7 @@ CASES = [
     (P.posts_daily_counts, P.POSTS_DAILY_COUNTS_SQL),
     (P.posts_cells_by_day_part, P.POSTS_CELLS_BY_DAY_PART_SQL),
     (P.posts_quarantine, P.POSTS_QUARANTINE_SQL),
+    (P.posts_hot_cells_by_hour, P.POSTS_HOT_CELLS_BY_HOUR_SQL),
 ]
 
 
