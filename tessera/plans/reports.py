@@ -55,7 +55,7 @@ TRIPS_SCHEMA = T.StructType(
 )
 
 
-def posts_job(spark: SparkSession, source: str, output_root: str, env: Mapping[str, str] | None = None) -> DataFrame:
+def publish_posts(spark: SparkSession, source: str, output_root: str, env: Mapping[str, str] | None = None) -> DataFrame:
     """Count the raw posts, normalise to UTC, publish grid, day-part and weekday profiles.
 
     The expensive per-row parsing runs once: every output is derived from one aggregate per
@@ -97,7 +97,7 @@ def posts_job(spark: SparkSession, source: str, output_root: str, env: Mapping[s
     return spark.createDataFrame([(n, kept)], "total_rows long, kept_rows long")
 
 
-def ratings_job(
+def publish_ratings(
     spark: SparkSession,
     ratings_source: str,
     movies_source: str,
@@ -120,7 +120,7 @@ def ratings_job(
     ).select(F.coalesce("n_ratings", F.lit(0)).cast("long").alias("n_ratings"), "unique_users")
 
 
-def trips_job(spark: SparkSession, source: str, output_root: str, env: Mapping[str, str] | None = None) -> DataFrame:
+def publish_trips(spark: SparkSession, source: str, output_root: str, env: Mapping[str, str] | None = None) -> DataFrame:
     """Build the area graph from typed trips, rank areas two ways, publish rankings and clean fares."""
     configure_object_store(spark, env)
     t = read_export(spark, source, TRIPS_SCHEMA)
@@ -151,19 +151,19 @@ def trips_job(spark: SparkSession, source: str, output_root: str, env: Mapping[s
 
 def posts_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole posts job over the ``posts`` table, publishing into a fresh output folder."""
-    return posts_job(spark, table_path(data_dir, "posts"), fresh_folder(spark, "reports/posts"))
+    return publish_posts(spark, table_path(data_dir, "posts"), fresh_folder(spark, "reports/posts"))
 
 
 def ratings_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole ratings job over the ``ratings`` and ``movies`` tables."""
-    return ratings_job(
+    return publish_ratings(
         spark, table_path(data_dir, "ratings"), table_path(data_dir, "movies"), fresh_folder(spark, "reports/ratings")
     )
 
 
 def trips_graph_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole trips job over the ``trips`` table."""
-    return trips_job(spark, table_path(data_dir, "trips"), fresh_folder(spark, "reports/trips"))
+    return publish_trips(spark, table_path(data_dir, "trips"), fresh_folder(spark, "reports/trips"))
 
 
 # ---------------------------------------------------------------- expected results as DuckDB SQL

@@ -13,19 +13,19 @@ def _same_text(written, expected):
 
 def test_posts_job_publishes_profiles(spark, sf001, tmp_path):
     out = str(tmp_path / "posts")
-    summary = reports.posts_job(spark, table_path(sf001, "posts"), out)
+    summary = reports.publish_posts(spark, table_path(sf001, "posts"), out)
     assert_same(summary, run_sql(reports.POSTS_REPORT_SQL, sf001))
     _same_text(read_csv_folder(spark, f"{out}/posts_geo_grid"), posts.posts_geo_grid(spark, sf001))
     _same_text(read_csv_folder(spark, f"{out}/posts_by_day_part"), posts.posts_by_day_part(spark, sf001))
     _same_text(read_csv_folder(spark, f"{out}/posts_by_weekday"), posts.posts_by_weekday(spark, sf001))
     # A rerun replaces, never appends.
-    reports.posts_job(spark, table_path(sf001, "posts"), out)
+    reports.publish_posts(spark, table_path(sf001, "posts"), out)
     assert read_csv_folder(spark, f"{out}/posts_by_day_part").count() == posts.posts_by_day_part(spark, sf001).count()
 
 
 def test_ratings_job_publishes_counts(spark, odd, tmp_path):
     out = str(tmp_path / "ratings")
-    summary = reports.ratings_job(spark, table_path(odd, "ratings"), table_path(odd, "movies"), out)
+    summary = reports.publish_ratings(spark, table_path(odd, "ratings"), table_path(odd, "movies"), out)
     assert_same(summary, run_sql(reports.RATINGS_REPORT_SQL, odd))
     _same_text(read_csv_folder(spark, f"{out}/ratings_by_genre"), ratings.ratings_by_genre(spark, odd))
     _same_text(read_csv_folder(spark, f"{out}/ratings_user_segments"), ratings.ratings_user_segments(spark, odd))
@@ -34,7 +34,7 @@ def test_ratings_job_publishes_counts(spark, odd, tmp_path):
 
 def test_trips_job_publishes_rankings(spark, sf001, tmp_path):
     out = str(tmp_path / "trips")
-    summary = reports.trips_job(spark, table_path(sf001, "trips"), out)
+    summary = reports.publish_trips(spark, table_path(sf001, "trips"), out)
     assert_same(summary, run_sql(reports.TRIPS_GRAPH_REPORT_SQL, sf001))
     _same_text(read_csv_folder(spark, f"{out}/trips_pagerank"), trips.trips_pagerank(spark, sf001))
     _same_text(read_csv_folder(spark, f"{out}/trips_pagerank_pairs"), trips.trips_pagerank_pairs(spark, sf001))
