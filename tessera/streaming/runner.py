@@ -58,10 +58,13 @@ def write_stream(
     fmt: str = "console",
     every: str | None = None,
     checkpoint: str | None = None,
+    name: str | None = None,
     **options: str,
 ) -> StreamingQuery:
-    """Start ``df`` on a built-in sink (console shows 20 rows per batch; memory, parquet, ...)."""
+    """Start ``df`` on a built-in sink (console shows 20 rows per batch; memory needs ``name``)."""
     writer = df.writeStream.outputMode(mode).format(fmt).options(**options)
+    if name:
+        writer = writer.queryName(name)
     if checkpoint:
         writer = writer.option("checkpointLocation", checkpoint)
     if every:

@@ -98,3 +98,19 @@ def test_results_ignore_session_zone(spark, sf001, job):
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert before == after
+
+
+def test_built_in_sink_and_timed_run(spark, tmp_path):
+    from tessera.plans.logs import level_counts
+    from tessera.streaming.runner import run_for, write_stream
+
+    feed = tmp_path / "lines"
+    feed.mkdir()
+    # Made-up log lines.
+    (feed / "a.txt").write_text("081109 203518 1 INFO x: a\n081109 203519 1 WARN x: b\nnot a log line\n")
+    q = write_stream(level_counts(read_lines(spark, "text", path=str(feed))), "complete", fmt="memory",
+                     checkpoint=str(tmp_path / "ck"), name="levels_probe")
+    q.processAllAvailable()
+    run_for(q, 0.1)
+    got = {r.level: r.line_count for r in spark.sql("SELECT * FROM levels_probe").collect()}
+    assert got == {"INFO": 1, "WARN": 1, "": 1}
