@@ -114,3 +114,21 @@ def test_built_in_sink_and_timed_run(spark, tmp_path):
     run_for(q, 0.1)
     got = {r.level: r.line_count for r in spark.sql("SELECT * FROM levels_probe").collect()}
     assert got == {"INFO": 1, "WARN": 1, "": 1}
+
+
+def _plan(df, capsys) -> str:
+    df.explain()
+    return capsys.readouterr().out
+
+
+def test_top_titles_per_genre_limits_before_shuffle(spark, sf001, capsys):
+    plan = _plan(ratings.ratings_top_titles_per_genre(spark, sf001), capsys)
+    assert plan.count("WindowGroupLimit") >= 2
+
+
+def test_genre_counts_aggregate_titles_before_the_join(spark, sf001, capsys):
+    plan = _plan(ratings.ratings_by_genre(spark, sf001), capsys)
+    join_at = min(i for i in (plan.find("BroadcastHashJoin"), plan.find("SortMergeJoin")) if i >= 0)
+    below = plan[join_at:]
+    assert "HashAggregate(keys=[movieId" in below
+    assert "partial_count" in below
