@@ -241,7 +241,8 @@ def repeats(texts: DataFrame, length: int = LENGTH) -> DataFrame:
         found.append(repeated_passages(block, length))
         return pa.table(dict(zip(["_id", "_hash", "start", "end"], np.concatenate(found).T.copy(), strict=True)))
 
-    runs = texts.join(wanted, ["_id", "_hash"]).select("_id", "_hash", "_text", "anchors").mapInArrow(to_runs, _RUN)
+    # All columns of ``texts`` stay in, so that a later join on the same keys reuses this shuffle of the texts.
+    runs = texts.join(wanted, ["_id", "_hash"]).select(*texts.columns, "anchors").mapInArrow(to_runs, _RUN)
     return runs.groupBy("part").applyInArrow(merged_parts, "_id long, _hash long, start long, end long")
 
 
