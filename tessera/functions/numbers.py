@@ -28,5 +28,12 @@ def whole_hours(text: Column | str) -> Column:
 
 
 def coerce(c: Column | str, type_name: str) -> Column:
-    """Cast with NULL for values that do not fit, whatever the session's ANSI setting."""
-    return _col(c).try_cast(type_name)
+    """Cast with NULL for values that do not fit, whatever the session's ANSI setting.
+
+    Whole numbers written with a fraction, such as ``8.0``, are read as whole numbers.
+    """
+    direct = _col(c).try_cast(type_name)
+    if type_name not in ("tinyint", "smallint", "int", "bigint", "long"):
+        return direct
+    number = _col(c).cast("string").try_cast("double")
+    return F.coalesce(direct, F.when(number % 1 == 0, number.try_cast(type_name)))

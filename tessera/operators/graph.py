@@ -352,7 +352,7 @@ def all_pairs_hops(g: Graph, max_hops: int | None = None) -> DataFrame:
     )
 
 
-def connected_components(g: Graph, max_steps: int = 1000) -> DataFrame:
+def connected_components(g: Graph) -> DataFrame:
     """Weakly connected components: each vertex labelled with the smallest id it is linked to.
 
     Minimum-label propagation over edges taken in both directions; stops when no label changes.
@@ -361,7 +361,7 @@ def connected_components(g: Graph, max_steps: int = 1000) -> DataFrame:
     links = _cached_by(both.where(F.col("src") != F.col("dst")).distinct(), "src")
     labels = _checkpointed(g.vertices.select("id", F.col("id").alias("component")))
     held = _Steps()
-    for _ in range(max_steps):
+    while True:
         offers = (
             labels.join(links, F.col("id") == F.col("src"))
             .groupBy(F.col("dst").alias("id"))
@@ -381,4 +381,3 @@ def connected_components(g: Graph, max_steps: int = 1000) -> DataFrame:
             return final
         labels = nxt.select("id", "component")
         held.release_older()
-    raise NoConvergence(f"components did not settle in {max_steps} steps")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions.geo import cell_label, grid_cell
 from tessera.functions.labels import band
-from tessera.functions.numbers import DECIMAL_TEXT, decimal_or_null, whole_hours
+from tessera.functions.numbers import decimal_or_null, whole_hours
 from tessera.functions.times import english_day_name, monday_first_index, parse_wall_clock, shift_hours
 from tessera.operators.aggregates import above_mean, count_by, order_by_labels, top_k
 from tessera.sources.sinks import write_quarantine
@@ -77,7 +77,9 @@ def gridded(posts: DataFrame) -> DataFrame:
 
 def geo_grid(posts: DataFrame) -> DataFrame:
     g = gridded(posts)
-    return count_by(g, "longitude_rounded", "latitude_rounded").orderBy(F.col("count").desc())
+    return count_by(g, "longitude_rounded", "latitude_rounded").orderBy(
+        F.col("count").desc(), "longitude_rounded", "latitude_rounded"
+    )
 
 
 def by_day_part(posts: DataFrame) -> DataFrame:
@@ -202,7 +204,7 @@ def posts_hot_cells_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quarantine_reasons(posts: DataFrame) -> DataFrame:
     """Rows that cannot be placed in time or space, with the first failing check."""
-    tz_ok = F.trim(F.col("timezone")).rlike(DECIMAL_TEXT)
+    tz_ok = whole_hours("timezone").isNotNull()
     ts_ok = parse_wall_clock("timestamp", LOCAL_TIME_PATTERN, LOCAL_TIME_SHAPE).isNotNull()
     xy_ok = decimal_or_null("longitude").isNotNull() & decimal_or_null("latitude").isNotNull()
     reason = (
@@ -263,7 +265,7 @@ ORDER BY tweet_date
 
 POSTS_GEO_GRID_SQL = f"""
 SELECT lon_r AS longitude_rounded, lat_r AS latitude_rounded, CAST(count(*) AS BIGINT) AS count
-FROM ({USABLE_POSTS_SQL}) GROUP BY ALL ORDER BY count DESC
+FROM ({USABLE_POSTS_SQL}) GROUP BY ALL ORDER BY count DESC, longitude_rounded, latitude_rounded
 """
 
 POSTS_DAY_PARTS_SQL = f"""

@@ -261,7 +261,8 @@ def ratings_movie_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 def ratings_top_titles_per_genre(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per standard genre, the ten best-rated titles with at least 100 ratings."""
     q = qualified_titles(load_ratings(spark, data_dir), load_movies(spark, data_dir))
-    g = explode_tags(q, "genres", "|", STANDARD_GENRES, "genre")
+    once = q.withColumn("genres", F.array_join(F.array_distinct(F.split("genres", r"\|")), "|"))
+    g = explode_tags(once, "genres", "|", STANDARD_GENRES, "genre")
     ranked = top_k_per_group(g, ["genre"], 10, title_order())
     return ranked.select(
         "genre", F.col("rank").cast("int"), "movieId", "title", "average_rating", "num_ratings"
@@ -468,7 +469,7 @@ FROM ratings r LEFT JOIN movies m USING (movieId) GROUP BY r.movieId, m.title
 RATINGS_TOP_TITLES_PER_GENRE_SQL = f"""
 WITH q AS ({QUALIFIED_TITLES_SQL}),
 g AS (
-  SELECT q.*, t.genre FROM q, LATERAL (SELECT unnest(string_split(q.genres, '|')) AS genre) t
+  SELECT q.*, t.genre FROM q, LATERAL (SELECT unnest(list_distinct(string_split(q.genres, '|'))) AS genre) t
   WHERE t.genre IN ('Action', 'Adventure', 'Animation', 'Children', 'Comedy', 'Crime', 'Documentary',
     'Drama', 'Fantasy', 'Film-Noir', 'Horror', 'Musical', 'Mystery', 'Romance', 'Sci-Fi', 'Thriller',
     'War', 'Western')

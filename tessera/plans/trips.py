@@ -8,7 +8,7 @@ the number of distinct area pairs, not by the number of trips.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.times import parse_wall_clock
@@ -212,6 +212,23 @@ def trips_hourly_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     ).agg(F.count(F.lit(1)).alias("trips"), F.sum("fare").alias("total_fare"))
 
 
+def area_hour_profile(trips: DataFrame) -> DataFrame:
+    """Trips per pickup area and local start hour, and their share of the area's trips."""
+    counts = (
+        trips.select(F.col("pickup_community_area").cast("long").alias("pickup_community_area"), start_hour().alias("HourOfDay"))
+        .where("pickup_community_area IS NOT NULL AND HourOfDay IS NOT NULL")
+        .groupBy("pickup_community_area", "HourOfDay")
+        .agg(F.count("*").alias("trips"))
+    )
+    # At most 24 rows per area are left for the window.
+    return counts.withColumn("share", F.col("trips") / F.sum("trips").over(Window.partitionBy("pickup_community_area")))
+
+
+def trips_area_hour_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily rhythm of every pickup area."""
+    return area_hour_profile(load_trips(spark, data_dir))
+
+
 def trips_degrees(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips out and in, and distinct neighbour areas, per area."""
     return degrees(area_graph(load_trips(spark, data_dir)))
@@ -418,3 +435,15 @@ SELECT CAST(pickup_community_area AS BIGINT) AS src, CAST(dropoff_community_area
 FROM trips WHERE pickup_community_area IS NOT NULL AND dropoff_community_area IS NOT NULL
 GROUP BY 1, 2, 3
 """
+
+TRIPS_AREA_HOUR_PROFILE_SQL = r"""
+WITH t AS (
+  SELECT CAST(pickup_community_area AS BIGINT) AS pickup_community_area,
+    CAST(hour(CASE WHEN regexp_full_match(trip_start_timestamp, '\d{2}/\d{2}/\d{4} \d{2}:\d{2}:\d{2} (AM|PM)')
+          THEN try_strptime(trip_start_timestamp, '%m/%d/%Y %I:%M:%S %p') END) AS INTEGER) AS HourOfDay
+  FROM trips
+)
+SELECT pickup_community_area, HourOfDay, CAST(count(*) AS BIGINT) AS trips,
+  count(*) / sum(count(*)) OVER (PARTITION BY pickup_community_area) AS share
+FROM t WHERE pickup_community_area IS NOT NULL AND HourOfDay IS NOT NULL GROUP BY 1, 2
+"""

@@ -32,7 +32,8 @@ def read_table_stream(
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(path + "*")
+    # A stream takes a single file only by a pattern; this one matches nothing but the name itself.
+    return reader.parquet(f"{path[:-1]}[{path[-1]}]")
 
 
 def stage_feed(df: DataFrame, folder: str, files: int, order: list[str], append: bool = False) -> str:

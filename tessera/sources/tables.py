@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tessera.functions.numbers import coerce
+
 
 def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
@@ -45,8 +48,13 @@ def read_export(spark: SparkSession, path: str, schema: T.StructType | None = No
 
 
 def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
-    """Impose a declared schema: keep its columns in order, cast each, NULL where a value does not fit."""
-    return df.select([F.col(f.name).try_cast(f.dataType).alias(f.name) for f in schema.fields])
+    """Impose a declared schema: keep its columns in order, cast each, NULL where a value does not fit.
+
+    A column may be headed in words, as ``Trip Start Timestamp`` for ``trip_start_timestamp``.
+    """
+    headed = {re.sub("[^a-z0-9]+", "_", c.lower()).strip("_"): c for c in df.columns}
+    source = {f.name: f.name if f.name in df.columns else headed.get(f.name.lower(), f.name) for f in schema.fields}
+    return df.select([coerce(F.col(f"`{source[f.name]}`"), f.dataType.simpleString()).alias(f.name) for f in schema.fields])
 
 
 # Environment variables read by object_store_settings, with the Hadoop S3A key each one sets.
@@ -74,8 +82,10 @@ def object_store_settings(env: Mapping[str, str] | None = None) -> dict[str, str
 
 
 def configure_object_store(spark: SparkSession, env: Mapping[str, str] | None = None) -> dict[str, str]:
-    """Apply :func:`object_store_settings` to the session's data source Hadoop configuration."""
+    """Apply :func:`object_store_settings` to table readers and writers and to checkpoints."""
     settings = object_store_settings(env)
+    shared = spark.sparkContext._jsc.hadoopConfiguration()
     for key, value in settings.items():
         spark.conf.set(key, value)
+        shared.set(key, value)
     return settings

@@ -85,14 +85,10 @@ def run_until_rows(query: StreamingQuery, rows: int, poll_seconds: float = 0.1)
     instead of waiting for the next, empty, trigger. Progress is reported only after a
     batch's sink write and commit, so every counted row is in the sink.
     """
+    read: dict[int, int] = {}  # by batch; the query itself only remembers the latest ones
     while query.isActive:
-        progress = query.recentProgress
-        done = sum({p["batchId"]: p["numInputRows"] for p in progress}.values())
-        if done >= rows:
-            break
-        if len(progress) >= 100:
-            # Older progress entries have been dropped; fall back to the trigger-based wait.
-            query.processAllAvailable()
+        read.update({p["batchId"]: p["numInputRows"] for p in query.recentProgress})
+        if sum(read.values()) >= rows:
             break
         time.sleep(poll_seconds)
     query.stop()

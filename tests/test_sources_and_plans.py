@@ -6,7 +6,7 @@ from pyspark.sql import types as T
 
 from tessera.plans import fares, posts, ratings, trips
 from tessera.plans.catalog import jobs
-from tessera.sources.feeds import read_lines, stage_feed
+from tessera.sources.feeds import read_lines, read_table_stream, stage_feed
 from tessera.sources.sinks import read_csv_folder, write_csv
 from tessera.sources.tables import conform, read_csv, read_export, table_path
 from tessera.streaming.runner import final_table, run_to_end, start_stream
@@ -132,3 +132,18 @@ def test_genre_counts_aggregate_titles_before_the_join(spark, sf001, capsys):
     below = plan[join_at:]
     assert "HashAggregate(keys=[movieId" in below
     assert "partial_count" in below
+
+
+def test_exports_with_worded_headers_and_whole_numbers_with_fractions(spark):
+    raw = spark.createDataFrame([("8.0", "x"), ("8.5", "y"), ("n/a", None)], "`Trip Seconds` string, `Company` string")
+    schema = T.StructType([T.StructField("trip_seconds", T.LongType()), T.StructField("company", T.StringType())])
+    assert [tuple(r) for r in conform(raw, schema).collect()] == [(8, "x"), (None, "y"), (None, None)]
+
+
+def test_stream_reads_only_its_own_table(spark, tmp_path):
+    for name, n in (("lines.parquet", 3), ("lines.parquet_old", 5)):
+        spark.range(n).write.parquet(str(tmp_path / name))
+    stream = read_table_stream(spark, str(tmp_path), "lines")
+    query = stream.writeStream.format("memory").queryName("own_table").trigger(availableNow=True).start()
+    query.awaitTermination(60)
+    assert spark.table("own_table").count() == 3

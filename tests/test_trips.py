@@ -26,6 +26,7 @@ CASES = [
     (T.trips_pagerank_all, T.TRIPS_PAGERANK_ALL_SQL),
     (T.trips_quarantine, T.TRIPS_QUARANTINE_SQL),
     (T.trips_hourly_flows, T.TRIPS_HOURLY_FLOWS_SQL),
+    (T.trips_area_hour_profile, T.TRIPS_AREA_HOUR_PROFILE_SQL),
 ]
 
 
