@@ -96,6 +96,9 @@ def repeated_paragraphs(docs: DataFrame, similarity: float = SIMILARITY, recall:
     members = placed.select("_key", F.explode("bands").alias("bucket")).distinct()
     leaders = members.groupBy("bucket").agg(F.min("_key").alias("a"), F.count("*").alias("n")).where("n > 1").select("bucket", "a")
     near = cut_lineage(members.join(leaders, "bucket").where("_key <> a").select("bucket", "a", F.col("_key").alias("b")))
+    # Only candidates are compared; their shingles are worked out once for both comparisons.
+    compared = near.select(F.col("a").alias("_key")).union(near.select("b")).distinct()
+    shingles = cut_lineage(shingles.join(compared, "_key", "left_semi"))
     rated = cut_lineage(alike(near, shingles))
     # By the triangle inequality two members can only be alike if they are about as far from the leader.
     far = near.join(rated, ["a", "b"]).select("bucket", "b", "likeness")
