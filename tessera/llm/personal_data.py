@@ -154,5 +154,6 @@ def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spans of personal data of every document, with counts and a digest of the four base kinds."""
     found = personal_data(read_table(spark, data_dir, "documents"))
     base = F.filter("spans", lambda s: s["kind"].isin(*BASE_KINDS))
-    counts = [F.size(F.filter("spans", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{k}") for k in BASE_KINDS]
+    kinds = F.transform("spans", lambda s: s["kind"])
+    counts = [(F.size(kinds) - F.size(F.array_remove(kinds, k))).cast("long").alias(f"n_{k}") for k in BASE_KINDS]
     return found.select("doc_id", *counts, F.sha2(F.encode(spans_text(base), "UTF-8"), 256).alias("base_sha256"), spans_text(F.col("spans")).alias("spans"))

@@ -5,7 +5,7 @@ import re
 
 import pytest
 
-from tessera.llm.personal_data import cue_automaton, find_spans, luhn, personal_data, redact, redacted
+from tessera.llm.personal_data import cue_automaton, document_personal_data, find_spans, luhn, personal_data, redact, redacted
 
 EMAIL = r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+"
 IP = r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)"
@@ -60,3 +60,10 @@ def test_tables(spark):
     texts = {r.doc_id: r.text for r in redact(docs).collect()}
     assert texts[1] == "mail [EMAIL]" and texts[2] == "" and texts[None].endswith("x [IP]")
     assert personal_data(docs.limit(0)).count() == 0
+
+
+def test_counts_of_documents(spark, sf001):
+    texts = {r.doc_id: r.text for r in spark.read.parquet(f"{sf001}/documents.parquet").collect()}
+    for r in document_personal_data(spark, sf001).collect():
+        kinds = [kind for kind, _, _ in plain(texts[r.doc_id])]
+        assert [r.n_email, r.n_ip, r.n_card, r.n_phone] == [kinds.count(k) for k in ("email", "ip", "card", "phone")]
