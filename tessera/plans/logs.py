@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tessera.functions.logfields import log_field
 from tessera.functions.times import log_event_time
 from tessera.operators.ordering import max_before
-from tessera.sources.feeds import read_table_stream, stage_feed
+from tessera.sources.feeds import append_rows, read_table_stream
 from tessera.sources.tables import read_table
 from tessera.streaming.aggregations import running_total, sliding_count, with_lateness
 from tessera.streaming.jobs import ResumableStream
@@ -26,6 +26,8 @@ LATENESS = "5 seconds"
 DATANODE_WINDOW = ("60 seconds", "30 seconds")
 HOST_WINDOW = "300 seconds"
 REFRESH = "15 seconds"
+#: Micro-batches that a stored table is replayed in, where the order of arrival matters.
+WAVES = 4
 
 
 def load_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -241,12 +243,6 @@ def logs_unparsed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_stream(spark, bad, "quarantine/log_lines", "append")
 
 
-def logs_datanode_windows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """DataNode lines per 60 s window sliding by 30 s, 5 s lateness, update mode."""
-    df = datanode_windows(stream_lines(spark, data_dir))
-    return run_stream(spark, df, "datanode_windows", "update", keys=["window_start", "window_end"])
-
-
 def logs_bytes_by_host(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running block bytes per node, whole table each trigger (complete mode), largest first."""
     df = ranked_hosts(bytes_by_host(stream_lines(spark, data_dir)), "total_bytes")
@@ -310,67 +306,77 @@ def logs_late_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return late_lines(load_lines(spark, data_dir))
 
 
-# ---------------------------------------------------------------- resumable monitoring
+# ---------------------------------------------------------------- replay in arrival order
 
 
-def info_monitor(spark: SparkSession, feed: str, folder: str, every: str | None = REFRESH, files_per_batch: int | None = None) -> ResumableStream:
-    """The live INFO-per-node ranking over a folder of log-line Parquet files.
+def info_monitor(spark: SparkSession, data_dir: str, folder: str, every: str | None = REFRESH, files_per_batch: int | None = None) -> ResumableStream:
+    """The live INFO-per-node ranking over the log lines that arrive in ``data_dir``.
 
     Complete mode re-emits the whole ranked table on every trigger; state and progress live in
     ``folder``'s checkpoint, so the job can be stopped and started again without losing or
     recounting lines. State grows with the number of distinct node addresses.
     """
-    schema = spark.read.parquet(feed).schema
 
     def build() -> DataFrame:
-        reader = spark.readStream.schema(schema)
-        if files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        return ranked_hosts(info_by_host(reader.parquet(feed)), "entry_count")
+        return ranked_hosts(info_by_host(read_table_stream(spark, data_dir, "log_lines", files_per_batch)), "entry_count")
 
     return ResumableStream(spark, build, folder, "complete", every=every)
 
 
-def _arrival_waves(lines: DataFrame, waves: int = 2) -> list[DataFrame]:
-    """Split a table into consecutive arrival waves by ``received_at`` quantiles."""
-    qs = [i / waves for i in range(1, waves)]
-    # An empty table has no quantiles: it is then a single (empty) wave.
-    cuts = [c for c in (lines.agg(F.percentile_approx(F.unix_micros("received_at"), qs, 10000)).first()[0] or []) if c is not None]
-    at = F.unix_micros("received_at")
-    out, lo = [], None
-    for c in [*cuts, None]:
-        cond = F.lit(True) if lo is None else at >= lo
-        if c is not None:
-            cond = cond & (at < c)
-        out.append(lines.where(cond))
-        lo = c
-    return out
-
-
-def _replay_with_restart(spark: SparkSession, data_dir: str, kind: str, every: str | None, files_per_batch: int | None) -> DataFrame:
-    """Replay the table as a feed in two arrival waves, stopping and resuming the monitor between them."""
-    lines = load_lines(spark, data_dir)
+def arrival_waves(lines: DataFrame, waves: int = WAVES) -> list[DataFrame]:
+    """``lines`` cut into at most ``waves`` consecutive stretches of ``received_at``, about equal in rows.
+
+    Lines received at the same moment stay together; those without a time come first.
+    """
+    at = F.col("received_at")
+    shares = [i / waves for i in range(1, waves)]
+    found = lines.agg(F.percentile_approx(F.unix_micros(at), shares, 10_000)).first()[0]
+    cuts = [F.timestamp_micros(F.lit(c)) for c in sorted(set(found or []))]
+    if not cuts:
+        return [lines]
+    between = [lines.where((at >= low) & (at < high)) for low, high in zip(cuts, cuts[1:])]
+    return [lines.where((at < cuts[0]) | at.isNull()), *between, lines.where(at >= cuts[-1])]
+
+
+def replay(lines: DataFrame, job: ResumableStream, feed: str, waves: int = WAVES) -> DataFrame:
+    """The result of ``job`` after ``lines`` have arrived in the folder ``feed`` wave by wave.
+
+    The job stops once it has read a wave and resumes from its checkpoint for the next one. So
+    each wave is a micro-batch of its own, and what it holds decides which later lines are late.
+    """
+    for wave in arrival_waves(lines, waves):
+        if rows := append_rows(wave, feed, "log_lines"):
+            job.run_until_rows(rows)
+    return job.result()
+
+
+def logs_datanode_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """DataNode lines per 60 s window sliding by 30 s, without lines over 5 s late, in arrival order."""
+    folder = fresh_folder(spark, "streams/datanode_windows")
+    job = ResumableStream(
+        spark,
+        lambda: datanode_windows(stream_lines(spark, f"{folder}/feed")),
+        f"{folder}/job",
+        "update",
+        keys=["window_start", "window_end"],
+    )
+    return replay(load_lines(spark, data_dir), job, f"{folder}/feed")
+
+
+def _monitored(spark: SparkSession, data_dir: str, kind: str, every: str | None) -> DataFrame:
     folder = fresh_folder(spark, f"streams/{kind}")
-    feed = f"{folder}/feed"
-    first, second = _arrival_waves(lines)
-    order = ["received_at", "line_no"]
-    stage_feed(first, feed, 4, order)
-    job = info_monitor(spark, feed, f"{folder}/job", every=every, files_per_batch=files_per_batch)
-    # Each wave's size is known, so the job stops right after the batch that completes it.
-    job.run_until_rows(first.count())
-    stage_feed(second, feed, 4, order, append=True)
-    job.run_until_rows(second.count())
-    return ranked_hosts(job.result(), "entry_count")
+    job = info_monitor(spark, f"{folder}/feed", f"{folder}/job", every=every)
+    return ranked_hosts(replay(load_lines(spark, data_dir), job, f"{folder}/feed"), "entry_count")
 
 
 def logs_info_by_host_resumed(spark: SparkSession, data_dir: str) -> DataFrame:
     """INFO-per-node counts when the stream is stopped after some batches and resumed from its checkpoint."""
-    return _replay_with_restart(spark, data_dir, "info_by_host_resumed", None, 1)
+    return _monitored(spark, data_dir, "info_by_host_resumed", None)
 
 
 def logs_stream_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole monitoring job: a 15 s complete-mode ranking of INFO block lines per node, stopped and resumed."""
-    return _replay_with_restart(spark, data_dir, "stream_monitor", REFRESH, None)
+    return _monitored(spark, data_dir, "stream_monitor", REFRESH)
 
 
 # ---------------------------------------------------------------- expected results as DuckDB SQL
@@ -399,9 +405,18 @@ SELECT f.*, to_timestamp(epoch(ts) - epoch(ts) % 30 - k * 30) AT TIME ZONE 'UTC'
 FROM ({LOG_FIELDS_SQL}) f, (SELECT unnest([0, 1]) AS k) w WHERE ts IS NOT NULL
 """
 
-LOGS_DATANODE_WINDOWS_SQL = f"""
-SELECT window_start, window_start + INTERVAL 60 SECOND AS window_end, CAST(count(*) AS BIGINT) AS datanode_count
-FROM ({SLIDING_WINDOWS_SQL}) WHERE contains(component, 'DataNode') GROUP BY window_start
+# ``hi`` counts all DataNode lines of a window, ``lo`` only those that no watermark can drop: when they
+# arrive, the latest event time before them is less than 5 s past the window's end.
+DATANODE_WINDOW_BOUNDS_SQL = f"""
+WITH seen AS (
+  SELECT ts, max(ts) OVER (ORDER BY received_at, line_no ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS latest
+  FROM ({LOG_FIELDS_SQL}) WHERE ts IS NOT NULL AND contains(component, 'DataNode')
+), placed AS (
+  SELECT latest, epoch(ts) - epoch(ts) % 30 - k * 30 AS start FROM seen, (SELECT unnest([0, 1]) AS k)
+)
+SELECT to_timestamp(start) AT TIME ZONE 'UTC' AS window_start, count(*) AS hi,
+  count(*) FILTER (WHERE latest IS NULL OR start + 60 > epoch(latest) - 5) AS lo
+FROM placed GROUP BY start
 """
 
 LOGS_COMPONENT_WINDOWS_SQL = f"""

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from tessera.sources.tables import table_path
 
@@ -36,17 +37,8 @@ def read_table_stream(
     return reader.parquet(f"{path[:-1]}[{path[-1]}]")
 
 
-def stage_feed(df: DataFrame, folder: str, files: int, order: list[str], append: bool = False) -> str:
-    """Write a table as ``files`` Parquet files split by ``order`` ranges, to replay it as a feed.
-
-    Each file holds a contiguous range of the ordering; read the folder with
-    ``maxFilesPerTrigger`` to get one micro-batch per file. With ``append``, the files join
-    those already in the folder, as a later wave of the same feed.
-    """
-    (
-        df.repartitionByRange(files, *order)
-        .sortWithinPartitions(*order)
-        .write.mode("append" if append else "errorifexists")
-        .parquet(folder)
-    )
-    return folder
+def append_rows(df: DataFrame, folder: str, name: str) -> int:
+    """Append ``df`` to a stored table straight from its scan, and return how many rows that were."""
+    written = Observation()
+    df.observe(written, F.count(F.lit(1)).alias("rows")).write.mode("append").parquet(table_path(folder, name))
+    return written.get["rows"]

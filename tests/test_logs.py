@@ -5,6 +5,7 @@ import time
 import pytest
 
 from tessera.plans import logs as L
+from tessera.sources.feeds import append_rows
 from tessera.streaming.jobs import ResumableStream
 from tests.oracle import assert_same, run_sql
 
@@ -12,7 +13,6 @@ CASES = [
     (L.logs_timestamped, L.LOGS_TIMESTAMPED_SQL),
     (L.logs_watermarked, L.LOGS_WATERMARKED_SQL),
     (L.logs_unparsed_lines, L.LOGS_UNPARSED_LINES_SQL),
-    (L.logs_datanode_windows, L.LOGS_DATANODE_WINDOWS_SQL),
     (L.logs_component_windows, L.LOGS_COMPONENT_WINDOWS_SQL),
     (L.logs_bytes_by_host_windows, L.LOGS_BYTES_BY_HOST_WINDOWS_SQL),
     (L.logs_bytes_by_host, L.LOGS_BYTES_BY_HOST_SQL),
@@ -35,6 +35,30 @@ def test_matches_duckdb_statement(spark, request, which, job, sql):
     assert_same(job(spark, folder), run_sql(sql, folder))
 
 
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_datanode_windows_stay_between_bounds(spark, request, which, tmp_path):
+    folder = request.getfixturevalue(which)
+    bounds = {r.window_start: (r.lo, r.hi) for r in run_sql(L.DATANODE_WINDOW_BOUNDS_SQL, folder).itertuples()}
+    got = {r.window_start: r.datanode_count for r in L.logs_datanode_windows(spark, folder).collect()}
+    assert set(got) <= set(bounds)
+    assert all(lo <= got.get(start, 0) <= hi for start, (lo, hi) in bounds.items())
+    if which == "sf001":
+        assert sum(got.values()) < sum(hi for _, hi in bounds.values())  # some lines do come too late
+        # Where the lines lie in the table's files does not matter, only when they were received.
+        L.load_lines(spark, folder).repartition(5, "value").write.parquet(str(tmp_path / "log_lines.parquet"))
+        again = {r.window_start: r.datanode_count for r in L.logs_datanode_windows(spark, str(tmp_path)).collect()}
+        assert again == got
+
+
+def test_waves_keep_every_line(spark):
+    # Made-up arrival times: one moment with most lines, and lines without any.
+    times = [None, None, *[dt.datetime(2020, 1, 1)] * 20, *(dt.datetime(2020, 1, 2, h) for h in range(8))]
+    lines = spark.createDataFrame([(i, t, "x") for i, t in enumerate(times)], "line_no long, received_at timestamp, value string")
+    waves = [[r.line_no for r in w.orderBy("line_no").collect()] for w in L.arrival_waves(lines, 5)]
+    assert [n for w in waves for n in w] == list(range(len(times)))
+    assert len(L.arrival_waves(lines.limit(0))) == 1
+
+
 def test_distinct_blocks_estimate(spark, sf001):
     exact = run_sql(
         f"SELECT hostname, count(DISTINCT block_id) AS n FROM ({L.LOG_FIELDS_SQL}) WHERE block_id <> '' GROUP BY hostname",
@@ -114,9 +138,8 @@ def test_late_rows_batch_by_batch(spark, tmp_path):
 def test_restart_mid_flight_loses_and_repeats_nothing(spark, sf001, tmp_path):
     lines = L.load_lines(spark, sf001)
     feed = str(tmp_path / "feed")
-    from tessera.sources.feeds import stage_feed
-
-    stage_feed(lines, feed, 8, ["received_at", "line_no"])
+    for wave in L.arrival_waves(lines, 8):
+        append_rows(wave, feed, "log_lines")
     job = L.info_monitor(spark, feed, str(tmp_path / "job"), every=None, files_per_batch=1)
     q = job.start()
     deadline = time.time() + 120

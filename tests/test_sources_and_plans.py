@@ -6,7 +6,7 @@ from pyspark.sql import types as T
 
 from tessera.plans import fares, posts, ratings, trips
 from tessera.plans.catalog import jobs
-from tessera.sources.feeds import read_lines, read_table_stream, stage_feed
+from tessera.sources.feeds import append_rows, read_lines, read_table_stream
 from tessera.sources.sinks import read_csv_folder, write_csv
 from tessera.sources.tables import conform, read_csv, read_export, table_path
 from tessera.streaming.runner import final_table, run_to_end, start_stream
@@ -62,12 +62,11 @@ def test_text_line_stream_and_restart(spark, tmp_path):
     assert got == {"10.0.0.1": 2, "10.0.0.2": 1}
 
 
-def test_stage_feed_keeps_every_row(spark, sf001, tmp_path):
+def test_append_rows_counts_what_it_adds(spark, sf001, tmp_path):
     lines = spark.read.parquet(table_path(sf001, "log_lines"))
-    feed = stage_feed(lines, str(tmp_path / "feed"), 4, ["received_at", "line_no"])
-    back = spark.read.parquet(feed)
-    assert back.count() == lines.count()
-    assert back.select("line_no").distinct().count() == lines.count()
+    total = lines.count()
+    assert [append_rows(part, str(tmp_path), "feed") for part in (lines, lines.limit(0), lines.limit(7))] == [total, 0, 7]
+    assert spark.read.parquet(table_path(str(tmp_path), "feed")).count() == total + 7
 
 
 LAZY_JOBS = [n for n in jobs() if n.startswith(("posts_", "ratings_", "fares_"))
