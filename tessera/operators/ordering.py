@@ -39,3 +39,13 @@ def max_before(
     out = within.join(F.broadcast(before_slice), "_slice", "left")
     best = F.greatest(F.col("_inner_max"), F.col("_prior_max"))
     return out.withColumn(name, best).drop("_slice", "_inner_max", "_prior_max")
+
+
+def numbered(df: DataFrame, order: str, name: str, slices: int | None = None) -> DataFrame:
+    """Add ``name``: the row's place by ``order``, from 0 without gaps; equal values are placed in any order."""
+    n = slices or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    staged = cut_lineage(df.repartitionByRange(n, order).withColumn("_slice", F.spark_partition_id()))
+    before = F.sum("_size").over(Window.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1))
+    starts = staged.groupBy("_slice").agg(F.count(F.lit(1)).alias("_size")).select("_slice", F.coalesce(before, F.lit(0)).alias("_start"))
+    place = F.row_number().over(Window.partitionBy("_slice").orderBy(order)) - 1
+    return staged.withColumn("_place", place).join(F.broadcast(starts), "_slice").withColumn(name, F.col("_start") + F.col("_place")).drop("_slice", "_place", "_start")

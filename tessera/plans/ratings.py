@@ -9,6 +9,8 @@ one task.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,7 +26,9 @@ from tessera.operators.aggregates import (
     top_k,
     top_k_per_group,
 )
+from tessera.operators.ordering import numbered
 from tessera.sources.tables import read_table
+from tessera.workspace import cut_lineage
 
 # The 18 standard genre names, in catalogue order; other tags are ignored.
 STANDARD_GENRES = [
@@ -324,21 +328,38 @@ def fit_ratings_model(ratings: DataFrame, rank: int = 10, max_iter: int = 10, re
 
 
 def recommendations(ratings: DataFrame, movies: DataFrame, k: int = 10, **model_args) -> DataFrame:
-    """Top-``k`` titles per user by predicted rating, with ``rank`` 1 to ``k`` and ``score``.
+    """Top-``k`` titles that a user has not rated yet, by predicted rating, with ``rank`` and ``score``.
 
     The model is trained on each user's mean valid rating per title, so repeated and
-    off-scale rows do not distort it. Ids must fit in 32 bits (a limit of Spark's ALS).
+    off-scale rows do not distort it; users without a valid rating get no suggestions. Ids of
+    any size are numbered from 0 for the model, which takes 32 bits.
+
+    The model cannot leave out rated titles, so users are grouped by how many they have rated,
+    in powers of 4, and each group asks for so many more.
     """
-    model = fit_ratings_model(ratings, **model_args)
-    recs = model.recommendForAllUsers(k).select("userId", F.posexplode("recommendations").alias("pos", "rec"))
-    out = recs.select(
-        F.col("userId").cast("long").alias("userId"),
-        (F.col("pos") + 1).cast("int").alias("rank"),
-        F.col("rec.movieId").cast("long").alias("movieId"),
-        F.col("rec.rating").cast("double").alias("score"),
+    users = numbered(ratings.select("userId").distinct(), "userId", "user")
+    titles = numbered(ratings.select("movieId").distinct(), "movieId", "item")
+    rows = cut_lineage(
+        ratings.join(users, "userId").join(titles, "movieId").select(F.col("user").alias("userId"), F.col("item").alias("movieId"), "rating")
     )
-    return out.join(movies.select("movieId", "title"), "movieId", "left").select(
-        "userId", "rank", "movieId", "title", "score"
+    if training_matrix(rows).isEmpty():  # nothing to learn from
+        return ratings.sparkSession.createDataFrame([], "userId long, rank int, movieId long, title string, score double")
+    model = fit_ratings_model(rows, **model_args)
+    rated = rows.select("userId", "movieId").distinct()
+    sizes = cut_lineage(rated.groupBy("userId").agg(F.ceil(F.log2(F.count(F.lit(1))) / 2).cast("int").alias("size")))
+    offers = [
+        model.recommendForUserSubset(sizes.where(F.col("size") == row["size"]), k + 4 ** row["size"])
+        for row in sizes.select("size").distinct().collect()  # 16 at most, as titles have 32-bit numbers
+    ]
+    offered = reduce(DataFrame.union, offers).select("userId", F.inline("recommendations").alias("movieId", "score"))
+    fresh = offered.join(rated, ["userId", "movieId"], "left_anti")
+    best = top_k_per_group(fresh, ["userId"], k, [F.col("score").desc(), F.col("movieId")])
+    named = best.select(F.col("userId").alias("user"), F.col("movieId").alias("item"), F.col("rank").cast("int"), F.col("score").cast("double"))
+    return (
+        named.join(users, "user")
+        .join(titles, "item")
+        .join(movies.select("movieId", "title"), "movieId", "left")
+        .select("userId", "rank", "movieId", "title", "score")
     )
 
 

@@ -103,9 +103,23 @@ def test_model_beats_mean_on_held_out_low_rank_rows(spark):
     assert rmse < 0.5 * base
 
 
-def test_recommendations_shape(spark, sf001):
-    recs = R.ratings_recommendations(spark, sf001)
-    users = R.load_ratings(spark, sf001).where(F.col("rating").between(0.5, 5.0)).select("userId").distinct().count()
-    stats = recs.groupBy("userId").agg(F.count("*").alias("c"), F.min("rank").alias("lo"), F.max("rank").alias("hi"))
-    agg = stats.agg(F.count("*"), F.min("c"), F.max("c"), F.min("lo"), F.max("hi")).first()
-    assert tuple(agg) == (users, 10, 10, 1, 10)
+def test_recommendations_are_ten_unrated_titles_each(spark, sf001):
+    recs = R.ratings_recommendations(spark, sf001).toPandas()
+    ratings = R.load_ratings(spark, sf001).toPandas()
+    users = set(ratings[ratings["rating"].between(0.5, 5.0)]["userId"])
+    assert set(recs["userId"]) == users
+    assert (recs.groupby("userId")["rank"].agg(lambda r: sorted(r) == list(range(1, 11)))).all()
+    assert not set(zip(recs["userId"], recs["movieId"])) & set(zip(ratings["userId"], ratings["movieId"]))
+
+
+def test_recommendations_for_large_ids_and_heavy_raters(spark):
+    # Made-up ratings: user 0 has rated all titles but one, the others only a few; all ids exceed 32 bits.
+    big = 1 << 40
+    rows = [(big, big + m, 4.0, 0) for m in range(30) if m != 17]
+    rows += [(big + u, big + m, float(1 + (u + m) % 5), 0) for u in range(1, 9) for m in range(u, u + 20, 2)]
+    ratings = spark.createDataFrame(rows, "userId long, movieId long, rating double, timestamp long")
+    movies = spark.createDataFrame([(big + m, f"title {m}", "Drama") for m in range(30)], "movieId long, title string, genres string")
+    got = R.recommendations(ratings, movies, k=5, rank=2, max_iter=3).toPandas()
+    assert got[got["userId"] == big]["title"].tolist() == ["title 17"]
+    assert set(got[got["userId"] != big].groupby("userId").size()) == {5}
+    assert R.recommendations(ratings.where("rating > 9"), movies).count() == 0
