@@ -19,12 +19,14 @@ def distinct_count(df: DataFrame, col: str, name: str) -> DataFrame:
     return df.select(col).distinct().agg(F.count(F.lit(1)).alias(name))
 
 
-def min_over(df: DataFrame, keys: Sequence[str], order: Sequence[str], values: Sequence[str]) -> DataFrame:
+def min_over(df: DataFrame, keys: Sequence[str], order: Sequence[str], values: Sequence[str], repeated: bool = False) -> DataFrame:
     """One row per key: the ``values`` of the row that sorts first by ``order``, ascending, NULLs last.
 
     Implemented as ``min`` over a struct, so it is a map-side-combinable aggregate: a key that
     holds a large share of all rows never lands whole in one task. Ties on the whole of
-    ``order`` + ``values`` are identical rows, so the choice is deterministic.
+    ``order`` + ``values`` are identical rows, so the choice is deterministic. A minimum of
+    structs with text sorts its input; ``repeated`` says that the same keys and values come up
+    again and again, so they are first collapsed by hashing and only distinct ones are sorted.
     """
     fields = []
     for c in order:
@@ -32,7 +34,11 @@ def min_over(df: DataFrame, keys: Sequence[str], order: Sequence[str], values: S
     rest = [c for c in values if c not in order]
     for c in rest:
         fields += [F.col(c).isNull().alias(f"_null_{c}"), F.col(c).alias(f"_v_{c}")]
-    best = df.groupBy(*keys).agg(F.min(F.struct(*fields)).alias("_best"))
+    rows = F.lit(1)
+    if repeated:
+        df, rows = count_by(df, *dict.fromkeys([*keys, *order, *rest]), name="_rows"), F.col("_rows")
+    # The optimiser would drop the collapsing step if nothing used its counts.
+    best = df.groupBy(*keys).agg(F.min(F.struct(*fields)).alias("_best"), F.sum(rows).alias("_rows")).where("_rows > 0")
     return best.select(*keys, *[F.col(f"_best._v_{c}").alias(c) for c in values])
 
 

@@ -48,7 +48,7 @@ def vertices_from(
     cands = sides[0]
     for s in sides[1:]:
         cands = cands.unionByName(s)
-    return min_over(cands, ["id"], attrs, attrs)
+    return min_over(cands, ["id"], attrs, attrs, repeated=True)
 
 
 def edges_from(df: DataFrame, src: str, dst: str, attrs: dict[str, str]) -> DataFrame:
