@@ -1,10 +1,17 @@
-"""Near-duplicate paragraphs across documents: MinHash banding, exact Jaccard, components.
+"""Near-duplicate paragraphs and passages across documents.
+
+Whole paragraphs are compared by MinHash banding, exact Jaccard and components. Passages
+inside longer text, or spread over short lines, are found by the runs of words they share.
 
 Equal paragraphs are collapsed first. Each distinct one gets MinHash values over its five-word
 shingles, cut into bands; paragraphs that agree on a band are candidates. A band's members are
 compared with its first member, and only where that comparison leaves a closer pair possible
 also with each other, so a large group of copies costs one comparison each. Removals are
 decided per connected component: its first paragraph stays.
+
+For passages a document is one sequence of words. Of every few runs of ``MIN_WORDS`` words in a
+row the one with the smallest hash is looked up in all documents. The choice depends on the
+words alone, so two copies of a passage choose the same runs, whatever stands around them.
 """
 
 from __future__ import annotations
@@ -13,9 +20,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+import xxhash
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tessera.llm.batches import slices
 from tessera.llm.components import components
 from tessera.llm.quality import joined, let, word_hashes, words_of
 from tessera.sources.tables import read_table
@@ -27,6 +36,10 @@ SIMILARITY = 0.8
 #: Share of pairs at the threshold that banding must find.
 RECALL = 0.995
 ROWS_PER_BAND = 4
+#: One of so many neighbouring runs of words is looked up: any 24 words in a row hold one.
+RUNS_PER_CHOICE = 5
+#: Words between repeated runs that still belong to the passage: a changed word and the runs not chosen beside it.
+MAX_GAP = 2 * (RUNS_PER_CHOICE - 1) + 1
 
 
 def bands_for(similarity: float, recall: float, rows: int = ROWS_PER_BAND) -> int:
@@ -121,6 +134,83 @@ def repeated_paragraphs(docs: DataFrame, similarity: float = SIMILARITY, recall:
     )
 
 
+def chosen_runs(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Starts and hashes of the runs of ``MIN_WORDS`` words to look up, from the hashes of all words."""
+    if len(words) < MIN_WORDS:
+        return np.zeros(0, np.int64), np.zeros(0, np.uint64)
+
+    def wider(left: np.ndarray, right: np.ndarray, apart: int) -> np.ndarray:
+        count = min(len(left), len(right) - apart)
+        mixed = (left[:count] ^ (left[:count] >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9) + right[apart : apart + count]
+        return (mixed ^ (mixed >> np.uint64(32))) * np.uint64(0x9E3779B97F4A7C15)
+
+    runs, width = words, 1
+    for bit in f"{MIN_WORDS:b}"[1:]:
+        runs, width = wider(runs, runs, width), 2 * width
+        if bit == "1":
+            runs, width = wider(runs, words, width), width + 1
+    near = np.lib.stride_tricks.sliding_window_view(runs, min(RUNS_PER_CHOICE, len(runs)))
+    at = np.unique(near.argmin(axis=1) + np.arange(len(near)))
+    return at, runs[at]
+
+
+def run_table(texts: DataFrame) -> DataFrame:
+    """``(_row, run, at, line)`` of the chosen runs of ``texts(_row, _text)``: hash, first word and its line."""
+    names = ["_row", "run", "at", "line"]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in slices(batches, "_text"):
+            columns: list[list[np.ndarray]] = [[] for _ in names]
+            for row, data in zip(part.column("_row").to_pylist(), part.column("_text").to_pylist(), strict=True):
+                lines = [line.split() for line in data.split(b"\n")]
+                words = np.array([xxhash.xxh64_intdigest(w) for line in lines for w in line], np.uint64)
+                at, runs = chosen_runs(words)
+                line = np.searchsorted(np.cumsum([len(line) for line in lines]), at, side="right")
+                for column, values in zip(columns, (np.full(len(at), row), runs.view(np.int64), at, line), strict=True):
+                    column.append(values)
+            kinds = (np.int64, np.int64, np.int32, np.int32)
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c).astype(k)) for c, k in zip(columns, kinds, strict=True)], names)
+
+    return texts.mapInArrow(run, "_row long, run long, at int, line int")
+
+
+def repeated_stretches(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+    """``(doc_id, paragraph, first_doc_id, first_paragraph, removed, start_word, end_word)`` of repeated passages.
+
+    Every passage of 24 words or more that occurs twice is found, wherever its lines begin and
+    end, and so is every passage of 50 words with one of them changed; nothing under
+    ``MIN_WORDS`` words is reported. Words are numbered from 0 over the whole document, and up to 4 at
+    either end of a passage may be missing from the stretch. The first occurrence, by document
+    and word, is not ``removed``; a stretch of which only a part occurred before is cut there.
+    """
+    rows = docs.select(F.col(doc_id).alias("_doc"), F.xxhash64(doc_id, text).alias("_row"), F.encode(F.lower(F.coalesce(text, F.lit(""))), "UTF-8").alias("_text"))
+    runs = run_table(rows.select("_row", "_text"))
+    twice = runs.groupBy("run").agg(F.count("*").alias("n")).where("n > 1").select("run")
+    names = rows.select("_row", "_doc").distinct()
+    again = cut_lineage(runs.join(twice, "run", "left_semi").join(names, "_row").select("run", "_row", F.struct("_doc", "at", "line").alias("place")))
+    firsts = again.groupBy("run").agg(F.min("place").alias("first"))
+    marked = again.join(firsts, "run").select("_row", "place.*", "first", (F.col("place") != F.col("first")).alias("removed"))
+    order = Window.partitionBy("_row").orderBy("at")
+    apart = F.coalesce(F.col("at") - F.lag("at").over(order) > MIN_WORDS + MAX_GAP, F.lit(False))
+    turned = F.coalesce(F.col("removed") != F.lag("removed").over(order), F.lit(False))
+    numbered = marked.withColumn("_cut", (apart | turned).cast("int")).withColumn("_piece", F.sum("_cut").over(order))
+    pieces = numbered.groupBy("_row", "_piece").agg(F.min(F.struct("at", "line", "_doc", "first", "removed")).alias("p"), F.max("at").alias("_last"))
+    return pieces.select(
+        F.col("p._doc").alias(doc_id),
+        F.col("p.line").alias("paragraph"),
+        F.col("p.first._doc").alias(f"first_{doc_id}"),
+        F.col("p.first.line").alias("first_paragraph"),
+        F.col("p.removed").alias("removed"),
+        F.col("p.at").alias("start_word"),
+        (F.col("_last") + MIN_WORDS).alias("end_word"),
+    )
+
+
 def document_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Paragraphs that occur in nearly the same words more than once, over all documents."""
-    return repeated_paragraphs(read_table(spark, data_dir, "documents"))
+    """Paragraphs and passages that occur in nearly the same words more than once, over all documents.
+
+    Rows of whole paragraphs have no ``start_word`` and ``end_word``. A passage may lie in
+    paragraphs that are reported too.
+    """
+    docs = read_table(spark, data_dir, "documents")
+    return repeated_paragraphs(docs).unionByName(repeated_stretches(docs), allowMissingColumns=True)

@@ -2,7 +2,7 @@
 
 import random
 
-from tessera.llm.paragraphs import bands_for, repeated_paragraphs
+from tessera.llm.paragraphs import bands_for, document_repeats, repeated_paragraphs, repeated_stretches
 
 
 def shingles(line):
@@ -53,3 +53,32 @@ def test_bands_reach_the_recall():
 
 def test_empty_table(spark):
     assert repeated_paragraphs(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_passages_inside_other_text_are_found(spark, tmp_path):
+    rng = random.Random(9)
+    some = lambda n: [f"w{rng.randrange(10**6)}" for _ in range(n)]
+    passage, short = some(50), some(19)
+    edited = [*passage[:25], "changed", *passage[26:]]
+    lines = lambda words: "\n".join(" ".join(words[i : i + 9]) for i in range(0, len(words), 9))
+    texts = {
+        1: " ".join(some(200) + passage + some(150)),
+        2: "a line\n" + " ".join(some(90) + passage + some(300)),
+        3: lines(some(45) + passage + some(45)),
+        4: " ".join(some(120) + edited + some(120)),
+        5: " ".join(some(80) + short + some(80)),
+        6: " ".join(some(99) + short + some(99)),
+        7: None,
+    }
+    starts = {1: 200, 2: 92, 3: 45, 4: 120}
+    spark.createDataFrame(list(texts.items()), "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    rows = {r.doc_id: r for r in document_repeats(spark, str(tmp_path)).collect()}
+    assert rows.keys() == starts.keys()
+    for i, r in rows.items():
+        assert (r.first_doc_id, r.first_paragraph, r.removed) == (1, 0, i != 1)
+        assert starts[i] <= r.start_word <= starts[i] + 4 and starts[i] + 46 <= r.end_word <= starts[i] + 50
+    assert rows[2].paragraph == 1 and rows[3].paragraph == rows[3].start_word // 9
+
+
+def test_stretches_of_an_empty_table(spark):
+    assert repeated_stretches(spark.createDataFrame([], "doc_id long, text string")).count() == 0
