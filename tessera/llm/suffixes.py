@@ -8,6 +8,10 @@ rest. Runs whose suffixes begin alike meet in one task and are merged by a loser
 remembers shared prefix lengths and never compares those bytes again. In the merged order,
 passages that agree after the anchor are neighbours, and a hash of what stands before it
 settles which passages are equal.
+
+A beginning with very many suffixes would not fit into one task. Its passages are counted by
+hash instead: suffixes with the same surroundings are taken together first, and counts are
+added up before and after the shuffle, so no task holds a whole group.
 """
 
 from __future__ import annotations
@@ -31,6 +35,8 @@ RUN_BYTES = 16 << 20
 PARTS_PER_PARTITION = 4
 #: Merged suffixes compared at once, cut only where two neighbours begin differently.
 BLOCK_ROWS = 50_000
+#: Suffixes with the same first half-length that are merged at most; passages of larger groups are counted.
+MERGED_ROWS = 50_000
 
 _LOW = np.uint64(0xFFFFFFFF)
 
@@ -201,11 +207,51 @@ def repeated_passages(merged: list[tuple[int, Suffix]], length: int) -> np.ndarr
     return np.column_stack((place[:, :2], place[:, 2] - high, place[:, 2] - low + length))[found]
 
 
-def repeats(texts: DataFrame, length: int = LENGTH) -> DataFrame:
+def counted_passages(found: DataFrame, length: int) -> DataFrame:
+    """``(_id, _hash, start, end)`` like ``repeats``, of the ``crowded`` anchors of ``found``, by counting passages."""
+
+    def surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[dict], dict[int, tuple]]]:
+        for part in slices(batches, "_text"):
+            places, contexts = [], {}
+            for row in part.to_pylist():
+                data = row["_text"]
+                for a in row["anchors"]:
+                    at, first, last = a["at"], a["first"], a["last"]
+                    window = data[first : at + length]
+                    context = xxhash.xxh3_64_intdigest(b"%d %d " % (at - first, at - last) + window) - (1 << 63)
+                    places.append({"_id": row["_id"], "_hash": row["_hash"], "at": at, "context": context})
+                    seen = contexts[context][-1] if context in contexts else 0
+                    contexts[context] = (a["head"], window, at - first, last - first + 1, seen + 1)
+            yield places, contexts
+
+    def to_places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        schema = pa.schema([(c, pa.int64()) for c in ("_id", "_hash", "at", "context")])
+        for places, _ in surroundings(batches):
+            yield pa.RecordBatch.from_pylist(places, schema)
+
+    def to_passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        names = ["head", "passage", "context", "back", "n"]
+        for _, contexts in surroundings(batches):
+            for context, (head, window, before, starts, n) in contexts.items():
+                hashes = np.array([xxhash.xxh3_64_intdigest(window[i : i + length]) for i in range(starts)], np.uint64).view(np.int64)
+                same = [np.full(starts, v, np.int64) for v in (head, context, n)]
+                columns = [same[0], hashes, same[1], before - np.arange(starts), same[2]]
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names)
+
+    found = found.withColumn("anchors", F.filter("anchors", lambda a: a["crowded"])).where(F.size("anchors") > 0)
+    passages = found.mapInArrow(to_passages, "head long, passage long, context long, back long, n long")
+    twice = passages.groupBy("head", "passage").agg(F.sum("n").alias("n")).where("n > 1").select("head", "passage")
+    # The first and the last repeated passage around an anchor overlap, so they cover all between them.
+    reach = passages.join(twice, ["head", "passage"], "left_semi").groupBy("context").agg(F.min("back").alias("low"), F.max("back").alias("high"))
+    places = found.mapInArrow(to_places, "_id long, _hash long, at long, context long")
+    return places.join(reach, "context").select("_id", "_hash", (F.col("at") - F.col("high")).alias("start"), (F.col("at") - F.col("low") + length).alias("end"))
+
+
+def repeats(texts: DataFrame, length: int = LENGTH, merged_rows: int = MERGED_ROWS) -> DataFrame:
     """``(_id, _hash, start, end)``: stretches of passages of ``length`` bytes that start anywhere else too."""
     table = anchor_table(texts, length)
-    heads = table.groupBy("head").agg(F.count("*").alias("n")).where("n > 1").select("head")
-    wanted = table.join(heads, "head", "left_semi").groupBy("_id", "_hash").agg(F.collect_set(F.struct("at", "first", "last", "head")).alias("anchors"))
+    heads = table.groupBy("head").agg(F.count("*").alias("n")).where("n > 1").select("head", (F.col("n") > merged_rows).alias("crowded"))
+    wanted = table.join(heads, "head").groupBy("_id", "_hash").agg(F.collect_set(F.struct("at", "first", "last", "head", "crowded")).alias("anchors"))
     parts = PARTS_PER_PARTITION * int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     fields = [name.split()[0] for name in _RUN.split(", ")]
 
@@ -221,6 +267,8 @@ def repeats(texts: DataFrame, length: int = LENGTH) -> DataFrame:
             for row in part.to_pylist():
                 data = row["_text"]
                 for a in row["anchors"]:
+                    if a["crowded"]:
+                        continue
                     at, first = a["at"], a["first"]
                     suffix = Suffix(data[at : at + length], data[first:at], row["_id"], row["_hash"], at, first, a["last"])
                     runs.setdefault(a["head"] % parts, []).append(suffix)
@@ -242,11 +290,12 @@ def repeats(texts: DataFrame, length: int = LENGTH) -> DataFrame:
         return pa.table(dict(zip(["_id", "_hash", "start", "end"], np.concatenate(found).T.copy(), strict=True)))
 
     # All columns of ``texts`` stay in, so that a later join on the same keys reuses this shuffle of the texts.
-    runs = texts.join(wanted, ["_id", "_hash"]).select(*texts.columns, "anchors").mapInArrow(to_runs, _RUN)
-    return runs.groupBy("part").applyInArrow(merged_parts, "_id long, _hash long, start long, end long")
+    found = texts.join(wanted, ["_id", "_hash"]).select(*texts.columns, "anchors")
+    merged = found.mapInArrow(to_runs, _RUN).groupBy("part").applyInArrow(merged_parts, "_id long, _hash long, start long, end long")
+    return merged.unionByName(counted_passages(found, length))
 
 
-def without_repeats(docs: DataFrame, length: int = LENGTH, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+def without_repeats(docs: DataFrame, length: int = LENGTH, doc_id: str = "doc_id", text: str = "text", merged_rows: int = MERGED_ROWS) -> DataFrame:
     """``(doc_id, n_bytes, spans, kept)`` of every row: the removed stretches and the bytes left.
 
     Removed is each byte of a UTF-8 text covered by a passage of ``length`` bytes that also
@@ -254,7 +303,7 @@ def without_repeats(docs: DataFrame, length: int = LENGTH, doc_id: str = "doc_id
     counts as empty, and a repeated row is another occurrence of its text.
     """
     texts = _rows(docs.select(F.col(doc_id).alias("_doc"), F.xxhash64(doc_id).alias("_id"), F.col(text).alias("_in")), "_in").select("_doc", "_id", "_hash", "_text")
-    found = repeats(texts, length).groupBy("_id", "_hash").agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("found"))
+    found = repeats(texts, length, merged_rows).groupBy("_id", "_hash").agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("found"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kind = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))

@@ -46,3 +46,14 @@ def test_removal_equals_plain_count(spark):
         ((i, len((t or "").encode()), e) for (i, t, _), e in zip(rows, expected, strict=True)), key=key
     )
     assert without_repeats(docs.limit(0), 40).count() == 0
+
+
+def test_large_groups_are_counted_with_the_same_result(spark):
+    rng = random.Random(3)
+    some = lambda n: "".join(rng.choices("abcdefgh ", k=n))
+    common, rare = some(55), some(70)
+    texts = [some(rng.randint(0, 60)) + common + some(rng.randint(0, 60)) for _ in range(60)] + [common * 3, "ab" * 90, "ab" * 90, some(9) + rare, rare + some(9)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    expected = dict(enumerate(plain([t.encode() for t in texts], 40)))
+    for most in (1, 20):
+        assert {r.doc_id: bytes(r.kept) for r in without_repeats(docs, 40, merged_rows=most).collect()} == expected
