@@ -35,6 +35,10 @@ IP = re.compile(r"[0-9]++(?:\.[0-9]++){3}")
 CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 VALUE = re.compile(r"""["']?\s{0,3}(?:[:=#]|\bis\b|\bno\b\.?)\s{0,3}["']?([A-Za-z0-9+/_.-]{7,}[A-Za-z0-9])""")
+#: What may stand between an account word and its value, as in "account number: ".
+ACCOUNT_LEAD = re.compile(r"""["']?[\s_-]{0,3}(?:(?i:number|num|nr|no|id|code)\b\.?["']?\s{0,3})?(?:[:=#]|\bis\b)?\s{0,3}["']?""")
+ACCOUNT_VALUE = re.compile(r"[A-Za-z0-9+/_.-]{7,}[A-Za-z0-9]")
+IBAN = re.compile(r"[A-Za-z]{2}[0-9]{2}(?:[ -]?[A-Za-z0-9]){11,30}(?![A-Za-z0-9])")
 SCHEME = re.compile(r"[A-Za-z][A-Za-z0-9+.-]*$")
 ADDRESS = re.compile(r"""://(?:[^\s/?#@"'<>]+@)?[^\s"'<>]+""")
 PRIVATE_ADDRESS = re.compile(r"://[^/?#]*@|[?&](?:e?mail|user|login|phone|token|key|session)[A-Za-z_]*=[^&#]", re.I)
@@ -48,6 +52,31 @@ def luhn(digits: str) -> bool:
     return (sum(map(int, digits[-1::-2])) + sum(int(double[int(d)]) for d in digits[-2::-2])) % 10 == 0
 
 
+def iban_end(text: str, start: int) -> int | None:
+    """End of the IBAN at ``start``, in one piece or in groups, or None if no check digits fit."""
+    m = IBAN.match(text, start)
+    end = m.end() if m else start
+    while end - start >= 15:
+        compact = re.sub("[ -]", "", text[start:end])
+        if len(compact) >= 15 and int("".join(str(int(c, 36)) for c in compact[4:] + compact[:4])) % 97 == 1:
+            return end
+        end = max(text.rfind(" ", start, end), text.rfind("-", start, end))  # the last group may be the next word
+    return None
+
+
+def account_value(text: str, start: int) -> tuple[int, int] | None:
+    """Where the value after an account word that ends at ``start`` lies."""
+    lead = ACCOUNT_LEAD.match(text, start)
+    if end := iban_end(text, lead.end()):
+        return lead.end(), end
+    m = VALUE.match(text, start)
+    if m and re.search("[0-9]", m[1]):
+        return m.span(1)
+    m = ACCOUNT_VALUE.match(text, lead.end())
+    named = re.search("[A-Za-z:=#]", lead[0])
+    return m.span() if m and named and re.search("[0-9]", m[0]) else None
+
+
 def cue_automaton() -> ahocorasick.Automaton:
     cues = ahocorasick.Automaton()
     for char in "0123456789":
@@ -98,6 +127,9 @@ def find_spans(text: str, cues: ahocorasick.Automaton) -> list[Span]:
             m = ADDRESS.match(text, at)
             if head and m and at >= free["address"]:
                 take("address", head.start(), m.end(), bool(PRIVATE_ADDRESS.match(m[0]) or PRIVATE_ADDRESS.search(m[0])))
+        elif cue == "account":
+            if at >= free[cue] and (value := account_value(text, last + 1)):
+                take(cue, *value)
         elif at >= free[cue] and (m := VALUE.match(text, last + 1)) and re.search("[0-9]", m[1]):
             take(cue, m.start(1), m.end(1))
     return [(kind, s, e) for kind, spans in found.items() for s, e in spans]

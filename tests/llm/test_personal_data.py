@@ -36,6 +36,10 @@ def test_base_kinds_equal_plain_search():
     [
         ('token = "9f86d081884c7d65"', "9f86d081884c7d65"),
         ("IBAN: DE02120300000000202051.", "DE02120300000000202051"),
+        ("IBAN: DE02 1203 0000 0000 2020 51 is mine", "DE02 1203 0000 0000 2020 51"),
+        ("iban GB82 WEST 1234 5698 7654 32.", "GB82 WEST 1234 5698 7654 32"),
+        ("my account number: 12345678, thanks", "12345678"),
+        ("Passport No. is X1234567", "X1234567"),
         ("see https://ann:pw@example.org/x now", "https://ann:pw@example.org/x"),
     ],
 )
