@@ -22,10 +22,16 @@ def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 
 def keep_distinct(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document of each group of near copies: the one with the smallest id."""
-    groups = simhash.near_duplicate_groups(docs, shingle=3, max_bits=3)
-    first = groups.where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(first, "doc_id", "left_semi")
+    """One row of each group of near copies: the one with the smallest id.
+
+    Rows with a NULL id come last, and among equal ids the place in the files decides, so
+    ``docs`` must be read from Parquet files.
+    """
+    place = F.struct(F.col("doc_id").isNull(), F.coalesce("doc_id", F.lit(0)), "_metadata.file_name", "_metadata.row_index")
+    placed = docs.withColumn("_place", place)
+    groups = simhash.near_duplicate_groups(placed, shingle=3, max_bits=3, doc_id="_place")
+    first = groups.where("_place = component_id").select("_place")
+    return placed.join(first, "_place", "left_semi").select(docs.columns)
 
 
 def hide_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
