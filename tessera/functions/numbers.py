@@ -30,10 +30,13 @@ def whole_hours(text: Column | str) -> Column:
 def coerce(c: Column | str, type_name: str) -> Column:
     """Cast with NULL for values that do not fit, whatever the session's ANSI setting.
 
-    Whole numbers written with a fraction, such as ``8.0``, are read as whole numbers.
+    Whole numbers written with a fraction, such as ``8.0``, are read as whole numbers, exactly up to
+    the limits of the type. A number with a type letter, such as ``1.5f``, is no number.
     """
     direct = _col(c).try_cast(type_name)
+    if type_name in ("double", "float"):
+        return F.when(~_col(c).cast("string").rlike(r"[0-9.][dDfF]\s*$"), direct)
     if type_name not in ("tinyint", "smallint", "int", "bigint", "long"):
         return direct
-    number = _col(c).cast("string").try_cast("double")
+    number = _col(c).cast("string").try_cast("decimal(38,18)")
     return F.coalesce(direct, F.when(number % 1 == 0, number.try_cast(type_name)))

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tessera.operators.aggregates import min_over
+from tessera.operators.components import components
 from tessera.workspace import cut_lineage
 
 
@@ -353,31 +354,7 @@ def all_pairs_hops(g: Graph, max_hops: int | None = None) -> DataFrame:
 
 
 def connected_components(g: Graph) -> DataFrame:
-    """Weakly connected components: each vertex labelled with the smallest id it is linked to.
-
-    Minimum-label propagation over edges taken in both directions; stops when no label changes.
-    """
-    both = g.edges.select("src", "dst").unionByName(g.edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    links = _cached_by(both.where(F.col("src") != F.col("dst")).distinct(), "src")
-    labels = _checkpointed(g.vertices.select("id", F.col("id").alias("component")))
-    held = _Steps()
-    while True:
-        offers = (
-            labels.join(links, F.col("id") == F.col("src"))
-            .groupBy(F.col("dst").alias("id"))
-            .agg(F.min("component").alias("offer"))
-        )
-        nxt = held.hold(
-            labels.join(offers, "id", "left").select(
-                "id",
-                F.least(F.col("component"), F.coalesce(F.col("offer"), F.col("component"))).alias("component"),
-                (F.col("offer") < F.col("component")).alias("changed"),
-            )
-        )
-        if nxt.where(F.col("changed")).count() == 0:
-            final = _checkpointed(nxt.select("id", "component"))
-            held.close()
-            links.unpersist()
-            return final
-        labels = nxt.select("id", "component")
-        held.release_older()
+    """Weakly connected components: each vertex labelled with the smallest id it is linked to."""
+    links = g.edges.select(F.col("src").alias("a"), F.col("dst").alias("b"))
+    found = components(links).withColumnRenamed("node", "id")
+    return g.vertices.select("id").join(found, "id", "left").select("id", F.coalesce("component", "id").alias("component"))

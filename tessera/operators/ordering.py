@@ -49,3 +49,22 @@ def numbered(df: DataFrame, order: str, name: str, slices: int | None = None) ->
     starts = staged.groupBy("_slice").agg(F.count(F.lit(1)).alias("_size")).select("_slice", F.coalesce(before, F.lit(0)).alias("_start"))
     place = F.row_number().over(Window.partitionBy("_slice").orderBy(order)) - 1
     return staged.withColumn("_place", place).join(F.broadcast(starts), "_slice").withColumn(name, F.col("_start") + F.col("_place")).drop("_slice", "_place", "_start")
+
+
+def with_next(df: DataFrame, keys: Sequence[str], order: Sequence[str], name: str, values: Sequence[str]) -> DataFrame:
+    """Add the struct ``name``: ``values`` of the row that follows within the same ``keys`` by ``order``.
+
+    The last row of each key gets NULL. Keys must not be NULL; with ``order`` they must tell all rows
+    apart. Rows are dealt to tasks by ranges of keys and order together, so the rows of one frequent key are spread too.
+    """
+    place = [*keys, *order]
+    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    staged = cut_lineage(df.repartitionByRange(parts, *place).withColumn("_slice", F.spark_partition_id()))
+    row = F.struct(F.struct(*place).alias("place"), F.struct(*keys).alias("keys"), F.struct(*values).alias("values"))
+    # One row per slice, as few as there are partitions; the struct's first field decides the minimum.
+    heads = staged.groupBy("_slice").agg(F.min(row).alias("_row"))
+    after = heads.select("_slice", F.lead("_row").over(Window.orderBy("_slice")).alias("_after"))
+    within = staged.withColumn("_next", F.lead(row).over(Window.partitionBy("_slice").orderBy(*place)))
+    found = within.join(F.broadcast(after), "_slice").withColumn("_next", F.coalesce("_next", "_after"))
+    follows = F.when(F.col("_next.keys") == F.struct(*keys), F.col("_next.values"))
+    return found.withColumn(name, follows).drop("_slice", "_next", "_after")

@@ -9,13 +9,15 @@ the per-line work stays inside whole-stage code generation.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions.logfields import log_field
 from tessera.functions.times import log_event_time
 from tessera.operators.ordering import max_before
-from tessera.sources.feeds import append_rows, read_table_stream
+from tessera.sources.feeds import BATCH_BYTES, append_lines, append_rows, read_lines, read_table_stream
 from tessera.sources.tables import read_table
 from tessera.streaming.aggregations import running_total, sliding_count, with_lateness
 from tessera.streaming.jobs import ResumableStream
@@ -26,8 +28,9 @@ LATENESS = "5 seconds"
 DATANODE_WINDOW = ("60 seconds", "30 seconds")
 HOST_WINDOW = "300 seconds"
 REFRESH = "15 seconds"
-#: Micro-batches that a stored table is replayed in, where the order of arrival matters.
+#: Micro-batches that a stored table is replayed in, where the order of arrival matters: so many at least, and one for each ``WAVE_BYTES``.
 WAVES = 4
+WAVE_BYTES = 32 << 30
 
 
 def load_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -309,16 +312,17 @@ def logs_late_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- replay in arrival order
 
 
-def info_monitor(spark: SparkSession, data_dir: str, folder: str, every: str | None = REFRESH, files_per_batch: int | None = None) -> ResumableStream:
-    """The live INFO-per-node ranking over the log lines that arrive in ``data_dir``.
+def info_monitor(spark: SparkSession, feed: str, folder: str, every: str | None = REFRESH, files_per_batch: int | None = None) -> ResumableStream:
+    """The live INFO-per-node ranking over the text files of log lines that arrive in ``feed``.
 
     Complete mode re-emits the whole ranked table on every trigger; state and progress live in
     ``folder``'s checkpoint, so the job can be stopped and started again without losing or
     recounting lines. State grows with the number of distinct node addresses.
     """
+    limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {"maxBytesPerTrigger": BATCH_BYTES}
 
     def build() -> DataFrame:
-        return ranked_hosts(info_by_host(read_table_stream(spark, data_dir, "log_lines", files_per_batch)), "entry_count")
+        return ranked_hosts(info_by_host(read_lines(spark, "text", path=feed, lineSep="\n", **limit)), "entry_count")
 
     return ResumableStream(spark, build, folder, "complete", every=every)
 
@@ -338,16 +342,16 @@ def arrival_waves(lines: DataFrame, waves: int = WAVES) -> list[DataFrame]:
     return [lines.where((at < cuts[0]) | at.isNull()), *between, lines.where(at >= cuts[-1])]
 
 
-def replay(lines: DataFrame, job: ResumableStream, feed: str, waves: int = WAVES) -> DataFrame:
-    """The result of ``job`` after ``lines`` have arrived in the folder ``feed`` wave by wave.
+def deliver(lines: DataFrame, job: ResumableStream, add: Callable[[DataFrame], int]) -> None:
+    """Let a stored table of lines arrive wave by wave through ``add``, each read by ``job`` before the next.
 
     The job stops once it has read a wave and resumes from its checkpoint for the next one. So
     each wave is a micro-batch of its own, and what it holds decides which later lines are late.
     """
-    for wave in arrival_waves(lines, waves):
-        if rows := append_rows(wave, feed, "log_lines"):
+    size = lines.select("_metadata.file_path", "_metadata.file_size").distinct().agg(F.sum("file_size")).first()[0] or 0
+    for wave in arrival_waves(lines, max(WAVES, size // WAVE_BYTES)):
+        if rows := add(wave):
             job.run_until_rows(rows)
-    return job.result()
 
 
 def logs_datanode_windows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -360,13 +364,15 @@ def logs_datanode_windows(spark: SparkSession, data_dir: str) -> DataFrame:
         "update",
         keys=["window_start", "window_end"],
     )
-    return replay(load_lines(spark, data_dir), job, f"{folder}/feed")
+    deliver(load_lines(spark, data_dir), job, lambda wave: append_rows(wave, f"{folder}/feed", "log_lines"))
+    return job.result()
 
 
 def _monitored(spark: SparkSession, data_dir: str, kind: str, every: str | None) -> DataFrame:
     folder = fresh_folder(spark, f"streams/{kind}")
     job = info_monitor(spark, f"{folder}/feed", f"{folder}/job", every=every)
-    return ranked_hosts(replay(load_lines(spark, data_dir), job, f"{folder}/feed"), "entry_count")
+    deliver(load_lines(spark, data_dir), job, lambda wave: append_lines(wave, f"{folder}/feed"))
+    return ranked_hosts(job.result(), "entry_count")
 
 
 def logs_info_by_host_resumed(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,6 +8,10 @@ from pyspark.sql import functions as F
 from tessera.sources.tables import table_path
 
 
+#: A micro-batch reads new files up to about this size, so it does not grow with the backlog.
+BATCH_BYTES = 64 << 30
+
+
 def read_lines(spark: SparkSession, fmt: str = "socket", **options: str) -> DataFrame:
     """An unbounded stream of text lines in one column, ``value``.
 
@@ -33,6 +37,8 @@ def read_table_stream(
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    else:
+        reader = reader.option("maxBytesPerTrigger", BATCH_BYTES)
     # A stream takes a single file only by a pattern; this one matches nothing but the name itself.
     return reader.parquet(f"{path[:-1]}[{path[-1]}]")
 
@@ -42,3 +48,10 @@ def append_rows(df: DataFrame, folder: str, name: str) -> int:
     written = Observation()
     df.observe(written, F.count(F.lit(1)).alias("rows")).write.mode("append").parquet(table_path(folder, name))
     return written.get["rows"]
+
+
+def append_lines(df: DataFrame, folder: str, column: str = "value") -> int:
+    """Append a text column to a folder of plain text files, one line a row, and return how many rows that were."""
+    written = Observation()
+    df.observe(written, F.count(F.lit(1)).alias("rows")).select(column).write.mode("append").text(folder)
+    return written.get["rows"]

@@ -16,7 +16,8 @@ class ResumableStream:
     ``build`` returns the streaming DataFrame; it is called on every start, so a stopped job
     restarts on the same plan and picks up exactly where its checkpoint says it left off:
     batches that were planned but not committed are replayed, and the per-batch sink makes the
-    replay idempotent, so no input is lost or counted twice.
+    replay idempotent, so no input is lost or counted twice. ``store``, where given, writes the
+    batches instead and must be idempotent too.
     """
 
     def __init__(
@@ -27,6 +28,7 @@ class ResumableStream:
         mode: str,
         every: str | None = None,
         keys: Sequence[str] | None = None,
+        store: Callable[[DataFrame, int], None] | None = None,
     ) -> None:
         self.spark = spark
         self.build = build
@@ -34,6 +36,7 @@ class ResumableStream:
         self.mode = mode
         self.every = every
         self.keys = list(keys) if keys else None
+        self.store = store
         self.query: StreamingQuery | None = None
         self._schema = None
 
@@ -50,7 +53,7 @@ class ResumableStream:
             return self.query
         df = self.build()
         self._schema = df.schema
-        self.query = start_stream(df, self.sink, self.checkpoint, self.mode, every=self.every)
+        self.query = start_stream(df, self.sink, self.checkpoint, self.mode, every=self.every, store=self.store)
         return self.query
 
     def stop(self) -> None:
@@ -63,8 +66,14 @@ class ResumableStream:
         run_to_end(self.start())
 
     def run_until_rows(self, rows: int) -> None:
-        """Run until this start's committed batches have read ``rows`` rows, then stop."""
-        run_until_rows(self.start(), rows)
+        """Run until this start's committed batches have read ``rows`` rows, then stop.
+
+        Without a trigger interval the query ends by itself, after the watermark has moved on.
+        """
+        if self.every:
+            run_until_rows(self.start(), rows)
+        else:
+            self.start().awaitTermination()
 
     def result(self) -> DataFrame:
         """The job's current result table, read from the sink."""

@@ -12,7 +12,7 @@ checkpoint is written exactly once. The final result of the stream is then read
 from __future__ import annotations
 
 import time
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,11 +31,14 @@ def start_stream(
     mode: str,
     every: str | None = None,
     name: str | None = None,
+    store: Callable[[DataFrame, int], None] | None = None,
 ) -> StreamingQuery:
     """Start ``df`` in output ``mode`` writing one Parquet folder per micro-batch.
 
     ``every`` is a processing-time trigger such as ``'15 seconds'``; without it the query
     processes what is available now, in as many batches as the source allows, and stops.
+    ``store`` writes a micro-batch, given its number, in another way; a batch may be handed to it
+    again after a restart.
     """
 
     def write_batch(batch: DataFrame, epoch_id: int) -> None:
@@ -43,7 +46,7 @@ def start_stream(
 
     writer = (
         df.writeStream.outputMode(mode)
-        .foreachBatch(write_batch)
+        .foreachBatch(store or write_batch)
         .option("checkpointLocation", checkpoint)
     )
     if name:

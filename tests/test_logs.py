@@ -5,7 +5,7 @@ import time
 import pytest
 
 from tessera.plans import logs as L
-from tessera.sources.feeds import append_rows
+from tessera.sources.feeds import append_lines
 from tessera.streaming.jobs import ResumableStream
 from tests.oracle import assert_same, run_sql
 
@@ -139,7 +139,7 @@ def test_restart_mid_flight_loses_and_repeats_nothing(spark, sf001, tmp_path):
     lines = L.load_lines(spark, sf001)
     feed = str(tmp_path / "feed")
     for wave in L.arrival_waves(lines, 8):
-        append_rows(wave, feed, "log_lines")
+        append_lines(wave, feed)
     job = L.info_monitor(spark, feed, str(tmp_path / "job"), every=None, files_per_batch=1)
     q = job.start()
     deadline = time.time() + 120

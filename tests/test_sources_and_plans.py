@@ -7,7 +7,7 @@ from pyspark.sql import types as T
 from tessera.plans import fares, posts, ratings, trips
 from tessera.plans.catalog import jobs
 from tessera.sources.feeds import append_rows, read_lines, read_table_stream
-from tessera.sources.sinks import read_csv_folder, write_csv
+from tessera.sources.sinks import preview, read_csv_folder, write_csv
 from tessera.sources.tables import conform, read_csv, read_export, table_path
 from tessera.streaming.runner import final_table, run_to_end, start_stream
 from tests.oracle import assert_same
@@ -62,6 +62,15 @@ def test_text_line_stream_and_restart(spark, tmp_path):
     assert got == {"10.0.0.1": 2, "10.0.0.2": 1}
 
 
+def test_inferred_types_and_preview(spark, tmp_path):
+    # A made-up export; types are inferred only on request.
+    (tmp_path / "a.csv").write_text("id,name,size\n1,x,2.5\n2,,3\n")
+    assert read_csv(spark, str(tmp_path / "a.csv")).dtypes == [("id", "string"), ("name", "string"), ("size", "string")]
+    inferred = read_csv(spark, str(tmp_path / "a.csv"), infer=True)
+    assert inferred.dtypes == [("id", "int"), ("name", "string"), ("size", "double")]
+    assert [tuple(r) for r in preview(inferred, 1).collect()] == [(1, "x", 2.5)] and preview(inferred).count() == 2
+
+
 def test_append_rows_counts_what_it_adds(spark, sf001, tmp_path):
     lines = spark.read.parquet(table_path(sf001, "log_lines"))
     total = lines.count()
@@ -71,7 +80,7 @@ def test_append_rows_counts_what_it_adds(spark, sf001, tmp_path):
 
 LAZY_JOBS = [n for n in jobs() if n.startswith(("posts_", "ratings_", "fares_"))
              and n not in {"posts_quarantine", "posts_report", "ratings_report", "ratings_recommendations",
-                           "fares_linear_fit"}]
+                           "ratings_similar_titles", "ratings_model_report", "posts_hotspot_regions", "fares_linear_fit"}]
 LAZY_JOBS += ["trips_vertices", "trips_edges", "trips_enriched_edges", "trips_pair_counts", "trips_degrees"]
 
 
