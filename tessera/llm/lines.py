@@ -132,4 +132,5 @@ def documents_without_common_lines(spark: SparkSession, data_dir: str) -> DataFr
     for batch in range(BATCHES):
         runs.add(docs.where(F.pmod(F.xxhash64("_metadata.file_path"), F.lit(BATCHES)) == batch))
     kept = drop_lines(docs.select("doc_id", "text"), runs.common())
+    runs.close()
     return kept.select("doc_id", "n_lines", "n_dropped", F.sha2(F.encode("kept_text", "UTF-8"), 256).alias("kept_sha256"))
