@@ -12,11 +12,12 @@ the dimensions, memory with their square, whatever the number of rows.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.sources.tables import read_table
@@ -30,7 +31,7 @@ GROUP = 8
 EPS = np.finfo(float).eps
 #: Relative precision of the roots; what they lack the last refinement makes up for.
 PRECISION = 1e-12
-SPECTRUM = "part long, n double, mean array<double>, eigenvalues array<double>, vectors array<double>"
+SPECTRUM = "n double, mean array<double>, eigenvalues array<double>, vectors array<double>, part long"
 
 
 # ---------------------------------------------------------------- rank-one changes of a spectrum
@@ -130,9 +131,12 @@ class Spectrum:
         self.mean = self.mean + (other.mean - self.mean) * (other.n / total)
         self.n = total
 
-    def batch(self, part: int) -> pa.RecordBatch:
-        lists = {"mean": [self.mean], "eigenvalues": [self.values], "vectors": [self.vectors.ravel()]}
-        return pa.RecordBatch.from_pydict({"part": [part], "n": [self.n], **lists})
+    @classmethod
+    def of(cls, size: int, row: dict) -> Spectrum:
+        return cls(row["n"], np.array(row["mean"]), np.array(row["eigenvalues"]), np.array(row["vectors"]).reshape(size, size))
+
+    def batch(self) -> pa.RecordBatch:
+        return pa.RecordBatch.from_pydict({"n": [self.n], "mean": [self.mean], "eigenvalues": [self.values], "vectors": [self.vectors.ravel()]})
 
 
 def matrix(batch: pa.RecordBatch, column: str, size: int) -> np.ndarray:
@@ -155,45 +159,58 @@ def grid_vectors(rows: DataFrame, vector: str = "embedding") -> DataFrame:
     return placed.where(F.size("x") == usual.scalar())
 
 
+def combined(parts: DataFrame, combine: Callable[[pa.Table], pa.RecordBatch]) -> Row | None:
+    """The one row left when the rows of ``parts``, numbered by ``part``, are combined in small groups again and again."""
+
+    def of_group(table: pa.Table) -> pa.Table:
+        made = combine(table.sort_by("part"))
+        number = pa.array([table.column("part")[0].as_py() // GROUP])
+        return pa.Table.from_batches([made]).append_column("part", number).select(table.column_names)
+
+    parts = cut_lineage(parts)
+    while parts.count() > 1:
+        parts = cut_lineage(parts.groupBy(F.floor(F.col("part") / GROUP)).applyInArrow(of_group, parts.schema))
+    return parts.first()
+
+
 def combined_spectrum(fit: DataFrame, size: int) -> Spectrum:
     """The spectrum of all rows of ``fit(x)``, from those of its partitions."""
 
     def of_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found, part = Spectrum.empty(size), None
         for batch in batches:
-            part = batch.column("part")[0].as_py() if batch.num_rows else part
+            part = batch.column("part")[:1] if batch.num_rows else part
             for row in matrix(batch, "x", size) - float(OFFSET):
                 found.add(row)
         if part is not None:
-            yield found.batch(part)
+            yield found.batch().append_column("part", part)
 
-    def of_group(table: pa.Table) -> pa.Table:
-        found = None
-        for row in sorted(table.to_pylist(), key=lambda row: row["part"]):
-            arrays = [np.array(row[name]) for name in ("mean", "eigenvalues", "vectors")]
-            one = Spectrum(row["n"], *arrays[:2], arrays[2].reshape(size, size))
-            found = found.merge(one) or found if found else one
-            part = row["part"]
-        return pa.Table.from_batches([found.batch(part // GROUP)])
+    def merge(table: pa.Table) -> pa.RecordBatch:
+        first, *others = map(partial(Spectrum.of, size), table.to_pylist())
+        for other in others:
+            first.merge(other)
+        return first.batch()
+
+    numbered = fit.select(F.spark_partition_id().cast("long").alias("part"), "x")
+    return Spectrum.of(size, combined(numbered.mapInArrow(of_partition, SPECTRUM), merge).asDict())
 
-    spectra = cut_lineage(fit.select(F.spark_partition_id().cast("long").alias("part"), "x").mapInArrow(of_partition, SPECTRUM))
-    while spectra.count() > 1:
-        spectra = cut_lineage(spectra.groupBy(F.floor(F.col("part") / GROUP)).applyInArrow(of_group, SPECTRUM))
-    row = spectra.first()
-    return Spectrum(row["n"], np.array(row["mean"]), np.array(row["eigenvalues"]), np.array(row["vectors"]).reshape(size, size))
 
+def summed(fit: DataFrame, size: int, work: Callable[[np.ndarray], np.ndarray], kind: str = "double") -> np.ndarray:
+    """The sum of arrays that ``work`` makes of blocks of vectors."""
 
-def summed(rows: DataFrame, work, size: int, kind: str = "double") -> np.ndarray:
-    """The sum of arrays that ``work`` makes of blocks of vectors; as many cells come to the driver as one array has."""
+    def of_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total, part = 0, None
+        for batch in batches:
+            if batch.num_rows:
+                total, part = total + work(matrix(batch, "x", size)).ravel(), batch.column("part")[:1]
+        if part is not None:
+            yield pa.RecordBatch.from_pydict({"cells": [total], "part": part})
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = sum(work(matrix(batch, "x", size)) for batch in batches if batch.num_rows)
-        if isinstance(total, np.ndarray):
-            yield pa.RecordBatch.from_pydict({"cells": [total.ravel()]})
+    def add(table: pa.Table) -> pa.RecordBatch:
+        return pa.RecordBatch.from_pydict({"cells": [sum(np.array(cells) for cells in table.column("cells").to_pylist())]})
 
-    cells = rows.select("x").mapInArrow(run, f"cells array<{kind}>").select(F.posexplode("cells"))
-    exact = F.col("col").cast("decimal(38,0)") if kind == "long" else F.col("col")
-    return [row[1] for row in sorted(cells.groupBy("pos").agg(F.sum(exact)).collect())]
+    numbered = fit.select(F.spark_partition_id().cast("long").alias("part"), "x")
+    return np.array(combined(numbered.mapInArrow(of_partition, f"cells array<{kind}>, part long"), add)["cells"])
 
 
 def whiten(rows: DataFrame, vector: str = "embedding", keep: list[str] | None = None, components: int = COMPONENTS) -> DataFrame:
@@ -216,12 +233,13 @@ def whiten(rows: DataFrame, vector: str = "embedding", keep: list[str] | None =
         return rows.sparkSession.createDataFrame([], schema)
     size = len(first["x"])
     found = combined_spectrum(fit, size)
-    n, *sums = map(int, summed(fit, lambda x: np.append(len(x), x.sum(0)), size, "long"))
+    n, *sums = map(int, summed(fit, size, lambda x: np.append(len(x), (x - OFFSET).sum(0)), "long"))
+    sums = [s + n * OFFSET for s in sums]
     base = np.array([s // n for s in sums])
     rest = np.array([s % n for s in sums])  # the mean is base + rest / n
     centred = lambda x: (x - base) - rest / n
     axes = np.linalg.qr(found.vectors)[0]
-    on_axes = np.array(summed(fit, lambda x: (p := centred(x) @ axes).T @ p, size)).reshape(size, size) / n
+    on_axes = summed(fit, size, lambda x: (p := centred(x) @ axes).T @ p).reshape(size, size) / n
     variances, turn = np.linalg.eigh(on_axes)
     best = np.argsort(-variances)[:components]
     best = best[variances[best] > size * EPS * variances.max()]
@@ -230,7 +248,7 @@ def whiten(rows: DataFrame, vector: str = "embedding", keep: list[str] | None =
     k = len(best)
     if not k:
         return rows.sparkSession.createDataFrame([], schema)
-    moments = np.array(summed(fit, lambda x: np.vstack(((w := centred(x) @ scale).sum(0), w.T @ w)), size)).reshape(k + 1, k) / n
+    moments = summed(fit, size, lambda x: np.vstack(((w := centred(x) @ scale).sum(0), w.T @ w))).reshape(k + 1, k) / n
     error = float(np.abs(moments[1:] - np.outer(moments[0], moments[0]) - np.eye(k)).max())
 
     def project(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
