@@ -7,7 +7,8 @@ counted for one full round, so its count is exact, and scans count phrases of al
 
 Which phrases are frequent is handed to the scans as the step in which each of a fixed number of hash buckets became
 so. A rare phrase in the bucket of a frequent one costs some counting and changes no result.
-Counts are kept in a table bucketed by phrase, which later steps read without a shuffle.
+Counts are kept in a table bucketed by phrase, which later steps read without a shuffle, and apart by the step
+in which phrases became active. Once a round is over, only the frequent phrases of its first step are kept.
 """
 
 from __future__ import annotations
@@ -35,9 +36,9 @@ LONGEST = 3
 TOP, INSIDE = 2000, 50
 BUCKET_BITS = 23
 #: Text whose phrases are combined before they leave a task.
-SLICE_BYTES = 16 << 20
+SLICE_BYTES = 8 << 20
 NEVER = 255
-COUNTS = "lang string, phrase string, words int, n long"
+COUNTS = "lang string, phrase string, active int, n long"
 
 #: For each byte: 0 within words, 1 between words, 2 between pieces.
 KINDS = np.zeros(256, np.uint8)
@@ -96,7 +97,7 @@ def count_slice(langs: pa.Array, texts: pa.Array, step: int, shards: int, since:
         return
     offsets = np.concatenate(([0], np.cumsum(ends - starts))).astype(np.int32)
     words = pa.StringArray.from_buffers(len(starts), pa.py_buffer(offsets), pa.py_buffer(raw[inside[1:-1]])).dictionary_encode()
-    piece = np.cumsum(kinds == 2)[starts]
+    piece = np.searchsorted(np.flatnonzero(kinds == 2), starts)
     doc = np.searchsorted(np.cumsum([len(p) + 1 for p in parts]), starts, side="right")
     names = langs.dictionary_encode()
     keys = names.indices.to_numpy()[doc].astype(np.int64) * len(words.dictionary) + words.indices.to_numpy()
@@ -106,18 +107,19 @@ def count_slice(langs: pa.Array, texts: pa.Array, step: int, shards: int, since:
     word_hashes, word_power = text_hashes(spelling)
     lang_hashes = text_hashes(names.dictionary)[0]
 
-    def batch(ids: np.ndarray, spelled: np.ndarray, lang: np.ndarray) -> pa.RecordBatch:
+    def batch(ids: np.ndarray, spelled: np.ndarray, active: np.ndarray, lang: np.ndarray) -> pa.RecordBatch:
         counts = np.bincount(ids, minlength=len(spelled))
         some = np.flatnonzero(counts)
+        some = some[np.lexsort(spelled[some].T[::-1])]  # phrases with the same beginning together take less room
         phrase = [spelling.take(pa.array(words)) for words in spelled[some].T]
         columns = {"lang": names.dictionary.take(pa.array(lang[some])), "phrase": pc.binary_join_element_wise(*phrase, " ")}
-        return pa.RecordBatch.from_pydict({**columns, "words": pa.array(np.full(len(some), len(phrase)), pa.int32()), "n": counts[some]})
+        return pa.RecordBatch.from_pydict({**columns, "active": pa.array(active[some], pa.int32()), "n": counts[some]})
 
     # Of the phrases of one length: first words in the text and numbers there; words, hashes and languages by number.
     place, first_at = np.arange(len(at)), at
     spelled, hashes, power = np.arange(len(unique))[:, None], word_hashes, word_power
     if step < shards:
-        yield batch(at, spelled, lang)
+        yield batch(at, spelled, np.zeros(len(spelled)), lang)
     for frequent in since:
         ready = frequent[buckets(hashes, lang_hashes[lang], len(frequent))].astype(np.int64)[at]
         left = np.flatnonzero(np.diff(place) == 1)
@@ -133,7 +135,9 @@ def count_slice(langs: pa.Array, texts: pa.Array, step: int, shards: int, since:
         hashes = longer_hashes(hashes[shorter], power[shorter], word_hashes[added])
         power = power[shorter] * BASE * word_power[added]
         place, at, lang = place[left], new_at, lang[shorter]
-        yield batch(at[step < active + shards], spelled, lang)
+        became = np.zeros(len(spelled))
+        became[at] = active
+        yield batch(at[step < active + shards], spelled, became, lang)
 
 
 def count_shard(docs: DataFrame, step: int, shards: int, since: Broadcast) -> DataFrame:
@@ -144,57 +148,62 @@ def count_shard(docs: DataFrame, step: int, shards: int, since: Broadcast) -> Da
         for part in slices(batches, "text", room):
             yield from count_slice(part.column("lang"), part.column("text"), step, shards, since.value)
 
-    return docs.select("lang", "text").mapInArrow(run, COUNTS).groupBy("lang", "phrase", "words").agg(F.sum("n").alias("n"))
+    return docs.select("lang", "text").mapInArrow(run, COUNTS).groupBy("lang", "phrase", "active").agg(F.sum("n").alias("n"))
 
 
-def frequent_buckets(frequent: DataFrame) -> np.ndarray:
-    """Which hash buckets hold phrases of ``frequent(lang, phrase)``; bitmaps of a fixed size come to the driver."""
+def words_in(phrase: str) -> Column:
+    return F.length(phrase) - F.length(F.translate(phrase, " ", "")) + 1
+
+
+def frequent_buckets(frequent: DataFrame) -> list[np.ndarray]:
+    """Which hash buckets hold phrases of ``frequent(lang, phrase)``, by length; bitmaps of a fixed size come to the driver."""
     count = 1 << BUCKET_BITS
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in batches:
             found = buckets(text_hashes(part.column("phrase"))[0], text_hashes(part.column("lang"))[0], count)
-            yield pa.RecordBatch.from_pydict({"bucket": np.unique(found)})
+            yield pa.RecordBatch.from_arrays([part.column("words"), pa.array(found)], ["words", "bucket"])
 
-    bits = frequent.select("lang", "phrase").mapInArrow(run, "bucket long")
-    maps = bits.groupBy(F.bitmap_bucket_number("bucket").alias("number")).agg(F.bitmap_construct_agg(F.bitmap_bit_position("bucket")).alias("bits"))
-    found = np.zeros(count + (1 << 16), bool)
-    for row in maps.collect():
+    bits = frequent.select("lang", "phrase", words_in("phrase").alias("words")).where(F.col("words") < LONGEST).mapInArrow(run, "words int, bucket long")
+    number, place = F.bitmap_bucket_number("bucket"), F.bitmap_bit_position("bucket")
+    found = [np.zeros(count + (1 << 16), bool) for _ in range(1, LONGEST)]
+    for row in bits.groupBy("words", number.alias("number")).agg(F.bitmap_construct_agg(place).alias("bits")).collect():
         # Numbers start at 1 but for bucket 0, which has a map of its own.
         begin = (row["number"] - 1) * 32768 + 1 if row["number"] else 0
         one = np.unpackbits(np.frombuffer(row["bits"], np.uint8), bitorder="little").astype(bool)
-        found[begin : begin + len(one)] |= one
-    return found[:count]
+        found[row["words"] - 1][begin : begin + len(one)] |= one
+    return [one[:count] for one in found]
 
 
-def phrase_counts(docs: DataFrame, lang: str = "lang", text: str = "text", min_count: int = MIN_COUNT, shards: int = SHARDS) -> DataFrame:
-    """``(lang, phrase, words, n)`` of all words, and of all phrases found at least ``min_count`` times.
+def phrase_counts(docs: DataFrame, min_count: int = MIN_COUNT, shards: int = SHARDS) -> tuple[DataFrame, DataFrame]:
+    """Words of each language ``(lang, n)``, and all phrases found at least ``min_count`` times ``(lang, phrase, n)``.
 
-    Some rarer phrases are among them, with their exact counts. NULL languages count as ``und``.
+    ``docs`` has the columns ``lang``, ``text`` and ``shard``, a number below ``shards``.
     """
     spark = docs.sparkSession
     folder = fresh_folder(spark, "phrases")
-    dealt = docs.select(F.coalesce(lang, F.lit("und")).alias("lang"), F.coalesce(text, F.lit("")).alias("text"), (F.monotonically_increasing_id() % shards).alias("shard"))
-    dealt.write.partitionBy("shard").parquet(f"{folder}/shards")
     table, parts = f"phrases_{uuid.uuid4().hex}", int(spark.conf.get("spark.sql.shuffle.partitions"))
     since = [np.full(1 << BUCKET_BITS, NEVER, np.uint8) for _ in range(1, LONGEST)]
     step, end = 0, shards
-    shard_rows = spark.read.schema("lang string, text string, shard long").parquet(f"{folder}/shards")
     while step < end:
         known = spark.sparkContext.broadcast(since)
-        counts = count_shard(shard_rows.where(F.col("shard") == step % shards), step, shards, known)
-        counts.write.mode("append").bucketBy(parts, "lang", "phrase").option("path", f"{folder}/counts").saveAsTable(table)
+        writer = count_shard(docs.where(F.col("shard") == step % shards), step, shards, known).write.mode("append")
+        writer.partitionBy("active").bucketBy(parts, "lang", "phrase").option("path", f"{folder}/counts").saveAsTable(table)
         known.destroy()
         step += 1
-        totals = spark.table(table).groupBy("lang", "phrase", "words").agg(F.sum("n").alias("n"))
-        for length, steps in enumerate(since, 1):
-            if length == 1 and step > shards:  # all words are known
-                continue
-            new = frequent_buckets(totals.where((F.col("words") == length) & (F.col("n") >= min_count))) & (steps == NEVER)
+        recent = spark.table(table).where(F.col("active") >= step - shards)
+        totals = recent.groupBy("lang", "phrase", "active").agg(F.sum("n").alias("n")).where(F.col("n") >= min_count)
+        found = f"{folder}/frequent/step={step}"
+        totals.write.parquet(found)
+        for steps, frequent in zip(since, frequent_buckets(spark.read.parquet(found))):
+            new = frequent & (steps == NEVER)
             if new.any():
                 steps[new], end = step, step + shards
+    sizes = cut_lineage(spark.table(table).where(F.col("active") == 0).groupBy("lang").agg(F.sum("n").alias("n")))
+    # Phrases are complete in the step that ends their round.
+    complete = spark.read.parquet(f"{folder}/frequent").where(F.col("active") + shards == F.col("step"))
     spark.sql(f"DROP TABLE {table}")  # its files stay
-    return totals
+    return sizes, complete.select("lang", "phrase", "n")
 
 
 # ---------------------------------------------------------------- scores
@@ -206,17 +215,19 @@ def score() -> Column:
     return F.expr(f"({wide('a')} * {wide('a')} * 1000000) div ({wide('l')} * {wide('r')})")
 
 
-def collocations(docs: DataFrame, lang: str = "lang", text: str = "text", min_count: int = MIN_COUNT, top: int = TOP, inside: int = INSIDE) -> DataFrame:
+def collocations(docs: DataFrame, lang: str = "lang", text: str = "text", shard: Column | None = None, min_count: int = MIN_COUNT, top: int = TOP) -> DataFrame:
     """The ``top`` phrases of two and three words in each language whose parts are found together most of the time.
 
     ``a`` counts the phrase, ``l`` and ``r`` the parts at its weakest joint, ``n`` all words of the language;
-    ``score`` is a * a / (l * r) in millionths. A phrase is left out if at least ``inside`` percent of its
-    places lie inside one longer frequent phrase. NULL and empty texts have no words.
+    ``score`` is a * a / (l * r) in millionths. A phrase is left out if at least ``INSIDE`` percent of its
+    places lie inside one longer frequent phrase. NULL and empty texts have no words, NULL languages count as ``und``.
+
+    Rows with equal values of ``shard`` are scanned together, by default those with equal texts. For a table
+    in many files, ``_metadata.file_path`` lets a scan read only its own files.
     """
-    counts = phrase_counts(docs, lang, text, min_count)
-    sizes = counts.where("words = 1").groupBy("lang").agg(F.sum("n").alias("n"))
-    frequent = cut_lineage(counts.where(F.col("n") >= min_count))
-    found = frequent.where("words > 1").withColumnRenamed("n", "a")
+    place = F.pmod(F.xxhash64(F.col(text) if shard is None else shard), F.lit(SHARDS))
+    sizes, frequent = phrase_counts(docs.select(F.coalesce(lang, F.lit("und")).alias("lang"), F.coalesce(text, F.lit("")).alias("text"), place.alias("shard")), min_count)
+    found = frequent.withColumn("words", words_in("phrase")).where("words > 1").withColumnRenamed("n", "a")
     part = lambda name, count: frequent.select("lang", F.col("phrase").alias(name), F.col("n").alias(count))
     cuts = found.withColumn("k", F.explode(F.sequence(F.lit(1), F.col("words") - 1))).withColumns(
         {"_left": F.expr("substring_index(phrase, ' ', k)"), "_right": F.expr("substring_index(phrase, ' ', k - words)")}
@@ -226,7 +237,7 @@ def collocations(docs: DataFrame, lang: str = "lang", text: str = "text", min_co
     both = F.array(F.expr("substring_index(phrase, ' ', words - 1)"), F.expr("substring_index(phrase, ' ', 1 - words)"))
     around = found.where("words > 2").select("lang", F.explode(both).alias("phrase"), F.col("a").alias("longer"))
     held = around.groupBy("lang", "phrase").agg(F.max("longer").alias("longer"))
-    own = weakest.join(held, ["lang", "phrase"], "left").where(F.col("longer").isNull() | (100 * F.col("longer") < inside * F.col("a")))
+    own = weakest.join(held, ["lang", "phrase"], "left").where(F.col("longer").isNull() | (100 * F.col("longer") < INSIDE * F.col("a")))
     listed = own.select("lang", "phrase", "a", "cut.l", "cut.r", "cut.score")
     best = top_k_per_group(listed, ["lang"], top, [F.desc("score"), F.desc("a"), F.asc("phrase")])
     return best.join(sizes, "lang").select("lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "l", "r", "n", "score")
@@ -234,4 +245,4 @@ def collocations(docs: DataFrame, lang: str = "lang", text: str = "text", min_co
 
 def document_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The best phrases of every language in all documents."""
-    return collocations(read_table(spark, data_dir, "documents"))
+    return collocations(read_table(spark, data_dir, "documents"), shard=F.col("_metadata.file_path"))
