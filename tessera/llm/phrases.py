@@ -29,14 +29,14 @@ from tessera.operators.aggregates import top_k_per_group
 from tessera.sources.tables import read_table
 from tessera.workspace import cut_lineage, fresh_folder
 
-SHARDS = 3
+SHARDS = 2
 MIN_COUNT = 10
 LONGEST = 3
 #: Phrases returned for each language, and the share (in percent) of a phrase's places inside a longer one that makes it redundant.
 TOP, INSIDE = 2000, 50
 BUCKET_BITS = 23
 #: Text whose phrases are combined before they leave a task.
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 3 << 20
 NEVER = 255
 COUNTS = "lang string, phrase string, active int, n long"
 
