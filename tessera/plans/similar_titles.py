@@ -47,17 +47,18 @@ def alike(products: np.ndarray, left: np.ndarray, right: np.ndarray, k: int) ->
 def compare_blocks(blocks: int, k: int):
     """Cosines of the titles of two blocks from rows ``(left, right, userId, block, place, score)``, ordered by user."""
     record = np.dtype([("userId", "i8"), ("block", "i4"), ("place", "i4"), ("score", "f8")])
+    width, height = BLOCK, USERS
 
     def run(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pair = [block.as_py() for block in key]
-        products, squares = np.zeros((BLOCK, BLOCK)), np.zeros((2, BLOCK))
+        products, squares = np.zeros((width, width)), np.zeros((2, width))
 
         def add(rows: np.ndarray) -> None:
             users, user = np.unique(rows["userId"], return_inverse=True)
-            for start in range(0, len(users), USERS):
-                some = (user >= start) & (user < start + USERS)
+            for start in range(0, len(users), height):
+                some = (user >= start) & (user < start + height)
                 part, at = rows[some], user[some] - start
-                sides = np.zeros((2, min(USERS, len(users) - start), BLOCK))
+                sides = np.zeros((2, min(height, len(users) - start), width))
                 for side, block in zip(sides, pair):
                     mine = part["block"] == block
                     side[at[mine], part["place"][mine]] = part["score"][mine]
