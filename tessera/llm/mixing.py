@@ -3,7 +3,8 @@
 A source's repetition rate is its target share of the mix over its share of the corpus. Each
 document draws its number of copies from a Poisson distribution with that mean, by inverting
 the distribution at a hash of its id and the seed; so the draw needs no state, repeats exactly
-after a lost executor, and changes only with the seed. Copies then go to random places.
+after a lost executor, and changes only with the seed. High means are split into several draws with
+lower ones, as sums of Poisson numbers are Poisson numbers, too. Copies then go to random places.
 """
 
 from __future__ import annotations
@@ -19,6 +20,8 @@ from tessera.sources.tables import read_table
 
 #: Sources whose rates are sent to every executor at most; with more, the join shuffles.
 BROADCAST_SOURCES = 10_000
+#: Mean of one draw at most; its table has about twice as many steps at most.
+DRAW_RATE = 500.0
 
 
 def poisson_steps(rate: float) -> np.ndarray:
@@ -31,7 +34,9 @@ def poisson_steps(rate: float) -> np.ndarray:
 
 
 def repetition_rates(docs: DataFrame, weights: Mapping[str, float] | None = None, size: float = 1.0, source: str = "source") -> DataFrame:
-    """``(_source, rate, steps)`` per source of ``docs``; NULL is a source of its own, named by "".
+    """``(_source, rate, draws, steps)`` per source of ``docs``; NULL is a source of its own, named by "".
+
+    ``draws`` numbers with the cumulative probabilities ``steps`` add up to a document's copies.
 
     ``weights`` are relative target shares; sources not named get 0, and without ``weights``
     all sources get the same share. The mix has about ``size`` times as many documents as ``docs``.
@@ -47,11 +52,12 @@ def repetition_rates(docs: DataFrame, weights: Mapping[str, float] | None = None
 
     def with_steps(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for part in batches:
-            yield part.assign(steps=[poisson_steps(r).tolist() for r in part["rate"]])
+            draws = np.maximum(np.ceil(part["rate"] / DRAW_RATE), 1).astype(int)
+            yield part.assign(draws=draws, steps=[poisson_steps(r).tolist() for r in part["rate"] / draws])
 
     rate = F.coalesce(F.lit(size) * all_n * F.try_divide(F.col("weight"), all_weight) / F.col("n"), F.lit(0.0))
     rated = weighed.select("_source", rate.alias("rate"))
-    return rated.mapInPandas(with_steps, "_source string, rate double, steps array<double>")
+    return rated.mapInPandas(with_steps, "_source string, rate double, draws int, steps array<double>")
 
 
 def mix(
@@ -61,27 +67,34 @@ def mix(
     seed: int = 0,
     doc_id: str = "doc_id",
     source: str = "source",
+    text: str = "text",
 ) -> DataFrame:
-    """``docs`` with each row repeated by its draw, plus its number ``copy`` from 0, in random order.
+    """``docs`` with each row repeated by its draw, plus a number ``copy`` that tells its copies apart, in random order.
 
-    Rows with equal ids draw equally, and a NULL id draws like any other value. A column
-    named ``copy`` is replaced; names starting with an underscore are reserved.
+    Rows with equal ids draw equally, those without an id by their text. Copies are numbered from 0 for
+    means up to ``DRAW_RATE``, with gaps beyond. A column named ``copy`` is replaced; names starting
+    with an underscore are reserved.
     """
     rates = repetition_rates(docs, weights, size, source)
     if rates.select("_source").limit(BROADCAST_SOURCES + 1).count() <= BROADCAST_SOURCES:
         rates = F.broadcast(rates)
-    chance = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.col(doc_id)), 11).cast("double") + 0.5) / float(1 << 53)
+    # A hash passes over NULLs, so the text counts only without an id and the draw's number only from the second on.
+    known = [F.lit(seed), F.col(doc_id), F.when(F.col(doc_id).isNull(), F.col(text))]
+    chance = (F.shiftrightunsigned(F.xxhash64(*known, F.nullif("_draw", F.lit(0))), 11).cast("double") + 0.5) / float(1 << 53)
     drawn = (
         docs.drop("copy")
         .withColumn("_source", F.coalesce(F.col(source), F.lit("")))
         .join(rates, "_source")
+        .withColumn("_draw", F.explode(F.sequence(F.lit(0), F.col("draws") - 1)))
         .withColumn("_chance", chance)
         .withColumn("_copies", F.size(F.filter("steps", lambda p: p < F.col("_chance"))))
         .where("_copies > 0")
-        .drop("_source", "rate", "steps", "_chance")
     )
-    copies = drawn.withColumn("copy", F.explode(F.sequence(F.lit(0), F.col("_copies") - 1))).drop("_copies")
-    place = F.xxhash64(F.lit(seed), F.lit("place"), F.col(doc_id), F.col("copy"))
+    # No draw gives more than ``size(steps)`` copies.
+    number = F.explode(F.sequence(F.lit(0), F.col("_copies") - 1))
+    copies = drawn.withColumn("_number", number).withColumn("copy", F.col("_draw").cast("long") * F.size("steps") + F.col("_number"))
+    copies = copies.drop("_source", "rate", "draws", "steps", "_draw", "_chance", "_copies", "_number")
+    place = F.xxhash64(F.lit(seed), F.lit("place"), *known[1:], F.col("copy"))
     return copies.withColumn("_place", place).repartition("_place").sortWithinPartitions("_place").drop("_place")
 
 
