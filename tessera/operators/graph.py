@@ -204,20 +204,14 @@ def pagerank_tolerance(
     Starts at ``r = d = reset``; each step ``d(v) = (1 - reset) * sum over u with d(u) > tol of
     d(u) p(u, v)`` and ``r += d``. Parallel edges each count. Raises :class:`NoConvergence`
     after ``max_steps``. The result ``(id, pagerank)`` is scaled to sum to the vertex count.
-    One job per step both materialises the new state and reports its largest change.
+    The largest change is looked up at every checkpoint only: once none exceeds ``tol``, further steps change nothing.
     """
     links = _links(g.edges, None)
     held = _Steps()
     state = _checkpointed(
         g.vertices.select("id", F.lit(reset).alias("r"), F.lit(reset).alias("d")).repartition(_partitions(links), "id")
     )
-    largest = reset
-    for _ in range(max_steps):
-        if largest is None or largest <= tol:
-            final = _checkpointed(state.select("id", "r"))
-            held.close()
-            links.unpersist()
-            return _rescale(final, "r").withColumnRenamed("r", "pagerank")
+    for step in range(1, max_steps + 1):
         active = state.where(F.col("d") > tol)
         msgs = (
             active.join(links, F.col("id") == F.col("src"))
@@ -231,7 +225,13 @@ def pagerank_tolerance(
                 F.coalesce(F.col("nd"), F.lit(0.0)).alias("d"),
             )
         )
-        largest = state.agg(F.max("d")).first()[0]
+        if step % held.every and step < max_steps:
+            continue
+        if (state.agg(F.max("d")).first()[0] or 0.0) <= tol:
+            final = _checkpointed(state.select("id", "r"))
+            held.close()
+            links.unpersist()
+            return _rescale(final, "r").withColumnRenamed("r", "pagerank")
         held.release_older()
     raise NoConvergence(f"PageRank did not reach tolerance {tol} in {max_steps} steps")
 
