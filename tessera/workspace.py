@@ -38,3 +38,12 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     out = cached.checkpoint(eager=True)
     cached.unpersist()
     return out
+
+
+def stored(df: DataFrame) -> DataFrame:
+    """Write ``df`` as Parquet below the shared checkpoint folder and return it read back.
+
+    Takes less room than ``cut_lineage``, which caches rows first, and Spark knows the size of what it reads.
+    """
+    df.write.parquet(path := fresh_folder(df.sparkSession, "stored"))
+    return df.sparkSession.read.parquet(path)
