@@ -21,14 +21,13 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.llm.batches import slices
 from tessera.operators.components import components
-from tessera.llm.quality import joined, let, word_hashes, words_of
 from tessera.sources.tables import read_table
-from tessera.workspace import cut_lineage
+from tessera.workspace import stored
 
 #: Shorter paragraphs are left alone: headings, greetings and licence lines repeat by nature.
 MIN_WORDS = 20
@@ -47,44 +46,88 @@ def bands_for(similarity: float, recall: float, rows: int = ROWS_PER_BAND) -> in
     return int(np.ceil(np.log(1 - recall) / np.log(1 - similarity**rows)))
 
 
-def five_word_hashes(words: Column) -> Column:
-    """Distinct hashes of all five-word shingles."""
-    return let(
-        word_hashes(words),
-        lambda h: let(joined(h, h, 1), lambda p: let(joined(p, p, 2), lambda f: F.array_distinct(joined(f, h, 4)))),
-    )
+def hashed_words(lines: list[list[bytes]]) -> np.ndarray:
+    return np.fromiter((xxhash.xxh64_intdigest(word) for line in lines for word in line), np.uint64, sum(map(len, lines)))
+
 
+def five_word_hashes(words: np.ndarray) -> np.ndarray:
+    """Hash of the five words from each word on; the last four start no such shingle."""
+    out = np.zeros(max(len(words) - 4, 0), np.uint64)
+    for n in range(5 if len(out) else 0):
+        out = (out ^ (out >> np.uint64(31)) ^ words[n : n + len(out)]) * np.uint64(0x9E3779B97F4A7C15)
+    return out ^ (out >> np.uint64(32))
 
-def paragraphs(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
-    """``(_doc, _line, _key, _words)``: lines of at least ``MIN_WORDS`` words, lower-cased."""
-    lines = docs.select(F.col(doc_id).alias("_doc"), F.posexplode(F.split(F.lower(text), "\n")).alias("_line", "_body"))
-    worded = lines.select("_doc", "_line", words_of(F.col("_body")).alias("_words"))
-    return worded.where(F.size("_words") >= MIN_WORDS).select("_doc", "_line", F.unhex(F.md5(F.array_join("_words", " "))).alias("_key"), "_words")
 
+def paragraphs(text: bytes) -> Iterator[tuple[int, int, list[bytes]]]:
+    """First line, last line and words of each paragraph of at least ``MIN_WORDS`` words.
 
-def band_keys(shingles: DataFrame, bands: int) -> DataFrame:
-    """``(_doc, _line, _key, bands)`` from rows with ``_shingles``: one number per band of MinHash values."""
+    A line of that many words is a paragraph; the shorter lines between two such lines are one together.
+    """
+    first, short = 0, []
+    number = -1
+    for number, line in enumerate(text.split(b"\n")):
+        words = line.split()
+        if len(words) < MIN_WORDS:
+            short += words
+            continue
+        if len(short) >= MIN_WORDS:
+            yield first, number - 1, short
+        yield number, number, words
+        first, short = number + 1, []
+    if len(short) >= MIN_WORDS:
+        yield first, number, short
+
+
+def band_values(shingles: np.ndarray, starts: np.ndarray, ends: np.ndarray, bands: int) -> np.ndarray:
+    """One number per band of MinHash values, for each range of ``shingles``."""
     rng = np.random.default_rng(1)
-    odd = rng.integers(1 << 62, size=(bands * ROWS_PER_BAND, 1), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-    names = ["_doc", "_line", "_key"]
+    odd = rng.integers(1 << 62, size=bands * ROWS_PER_BAND, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+    found = np.zeros((len(starts), bands), np.uint64)
+    ranges = np.column_stack((starts, ends)).ravel()
+    for n, factor in enumerate(odd):
+        least = np.minimum.reduceat(np.append(shingles * factor, np.uint64(0)), ranges)[::2]
+        band = n // ROWS_PER_BAND
+        found[:, band] = (found[:, band] ^ (least >> np.uint64(7)) ^ np.uint64(band)) * np.uint64(0x9E3779B97F4A7C15)
+    return found
+
+
+def lists_of(values: np.ndarray, sizes: np.ndarray) -> pa.Array:
+    return pa.ListArray.from_arrays(np.concatenate(([0], np.cumsum(sizes))).astype(np.int32), pa.array(values.view(np.int64)))
+
+
+def paragraph_table(texts: DataFrame, bands: int = 0) -> DataFrame:
+    """``(_row, _line, _last, _key, ...)`` of the paragraphs of ``texts(_row, _text)``; equal ones share ``_key``.
+
+    The last column is ``bands``, their MinHash bands, or without a number of bands ``_shingles``,
+    the distinct hashes of their five-word shingles.
+    """
+    names = ["_row", "_line", "_last", "_key", "bands" if bands else "_shingles"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            lists = batch.column("_shingles")
-            values = lists.flatten().to_numpy(zero_copy_only=False).view(np.uint64)
-            values = (values ^ (values >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
-            starts = lists.offsets.to_numpy()[:-1] - lists.offsets.to_numpy()[0]
-            found = np.zeros((bands, len(lists)), np.uint64)
-            for n, factor in enumerate(odd[:, 0]):
-                least = np.minimum.reduceat(values * factor, starts)
-                band = n // ROWS_PER_BAND
-                found[band] = (found[band] ^ (least >> np.uint64(7)) ^ np.uint64(band)) * np.uint64(0x9E3779B97F4A7C15)
-            offsets = np.arange(len(lists) + 1, dtype=np.int32) * bands
-            keys = pa.ListArray.from_arrays(offsets, pa.array(found.T.ravel().view(np.int64)))
-            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in names), keys], [*names, "bands"])
-
-    kinds = {f.name: f.dataType.simpleString() for f in shingles.schema}
-    return shingles.select(*names, "_shingles").mapInArrow(run, ", ".join(f"{c} {kinds[c]}" for c in names) + ", bands array<long>")
+        for part in slices(batches, "_text"):
+            texts = zip(part.column("_row").to_pylist(), part.column("_text").to_pylist(), strict=True)
+            found = [(row, *paragraph) for row, text in texts for paragraph in paragraphs(text)]
+            if not found:
+                continue
+            rows, first, last, words = zip(*found, strict=True)
+            ends = np.cumsum([len(w) for w in words])
+            starts = np.concatenate(([0], ends[:-1]))
+            shingles = five_word_hashes(hashed_words(words))
+            if bands:
+                lists = lists_of(band_values(shingles, starts, ends - 4, bands).ravel(), np.full(len(rows), bands))
+            else:
+                own = [np.unique(shingles[s : e - 4]) for s, e in zip(starts, ends, strict=True)]
+                lists = lists_of(np.concatenate(own), np.array([len(o) for o in own]))
+            keys = pa.array([xxhash.xxh3_128_digest(b" ".join(w)) for w in words], pa.binary())
+            yield pa.RecordBatch.from_arrays([pa.array(rows, pa.int64()), pa.array(first, pa.int32()), pa.array(last, pa.int32()), keys, lists], names)
+
+    return texts.mapInArrow(run, f"_row long, _line int, _last int, _key binary, {names[-1]} array<long>")
+
+
+def rows_of(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
+    """``(_row, _doc, _text)``: a hash of id and text, the id, and the lower-cased text in UTF-8."""
+    lower = F.encode(F.lower(F.coalesce(text, F.lit(""))), "UTF-8")
+    return docs.select(F.xxhash64(doc_id, text).alias("_row"), F.col(doc_id).alias("_doc"), lower.alias("_text"))
 
 
 def alike(pairs: DataFrame, shingles: DataFrame) -> DataFrame:
@@ -97,22 +140,24 @@ def alike(pairs: DataFrame, shingles: DataFrame) -> DataFrame:
 
 
 def repeated_paragraphs(docs: DataFrame, similarity: float = SIMILARITY, recall: float = RECALL, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """``(doc_id, paragraph, first_doc_id, first_paragraph, removed)`` of every paragraph with a near copy.
+    """``(doc_id, paragraph, last_line, first_doc_id, first_paragraph, removed)`` of every paragraph with a near copy.
 
-    Paragraphs are numbered by line from 0. All but the first of each group, by document and
-    line, are ``removed``. Texts that are NULL, empty or without long lines give no rows.
+    Paragraphs are numbered by their first line, from 0. All but the first of each group, by document and
+    line, are ``removed``; NULL ids come first, and documents with equal ids are told apart by their texts.
+    Rows with the same id and text are one document: all of them are reported, with the same verdict.
+    Texts that are NULL, empty or under ``MIN_WORDS`` words give no rows.
     """
-    found = paragraphs(docs, doc_id, text).withColumn("_shingles", five_word_hashes(F.col("_words"))).drop("_words")
-    placed = cut_lineage(band_keys(found, bands_for(similarity, recall)))
-    # The shingles of equal paragraphs are the same; one copy per task is enough before the shuffle.
-    shingles = found.groupBy("_key").agg(F.first("_shingles").alias("_shingles"))
+    rows = rows_of(docs, doc_id, text)
+    texts = rows.select("_row", "_text")
+    placed = stored(paragraph_table(texts, bands_for(similarity, recall)))
     members = placed.select("_key", F.explode("bands").alias("bucket")).distinct()
     leaders = members.groupBy("bucket").agg(F.min("_key").alias("a"), F.count("*").alias("n")).where("n > 1").select("bucket", "a")
-    near = cut_lineage(members.join(leaders, "bucket").where("_key <> a").select("bucket", "a", F.col("_key").alias("b")))
-    # Only candidates are compared; their shingles are worked out once for both comparisons.
-    compared = near.select(F.col("a").alias("_key")).union(near.select("b")).distinct()
-    shingles = cut_lineage(shingles.join(compared, "_key", "left_semi"))
-    rated = cut_lineage(alike(near, shingles))
+    near = stored(members.join(leaders, "bucket").where("_key <> a").select("bucket", "a", F.col("_key").alias("b")))
+    # Only candidates are compared; the others' shingles never leave their task while the list of candidates is small.
+    compared = stored(near.select(F.col("a").alias("_key")).union(near.select(F.col("b").alias("_key"))).distinct())
+    wanted = paragraph_table(texts).select("_key", "_shingles").join(compared, "_key", "left_semi")
+    shingles = stored(wanted.groupBy("_key").agg(F.first("_shingles").alias("_shingles")))
+    rated = stored(alike(near, shingles))
     # By the triangle inequality two members can only be alike if they are about as far from the leader.
     far = near.join(rated, ["a", "b"]).select("bucket", "b", "likeness")
     left, right = far.where(F.col("likeness") < similarity), far.select("bucket", F.col("b").alias("c"), F.col("likeness").alias("other"))
@@ -122,12 +167,15 @@ def repeated_paragraphs(docs: DataFrame, similarity: float = SIMILARITY, recall:
     links = rated.unionByName(alike(rest, shingles)).where(F.col("likeness") >= similarity)
     groups = components(links)
     grouped = placed.join(groups.select(F.col("node").alias("_key"), "component"), "_key", "left").select(
-        F.struct("_doc", "_line").alias("place"), F.coalesce("component", "_key").alias("component")
+        "_row", "_line", "_last", F.coalesce("component", "_key").alias("component")
     )
-    firsts = grouped.groupBy("component").agg(F.min("place").alias("first"), F.count("*").alias("n")).where("n > 1")
-    return grouped.join(firsts, "component").select(
+    again = grouped.join(grouped.groupBy("component").agg(F.count("*").alias("n")).where("n > 1"), "component", "left_semi")
+    named = again.join(rows.select("_row", "_doc").distinct(), "_row").select("component", "_last", F.struct("_doc", "_row", "_line").alias("place"))
+    firsts = named.groupBy("component").agg(F.min("place").alias("first"))
+    return named.join(firsts, "component").select(
         F.col("place._doc").alias(doc_id),
         F.col("place._line").alias("paragraph"),
+        F.col("_last").alias("last_line"),
         F.col("first._doc").alias(f"first_{doc_id}"),
         F.col("first._line").alias("first_paragraph"),
         (F.col("place") != F.col("first")).alias("removed"),
@@ -163,8 +211,7 @@ def run_table(texts: DataFrame) -> DataFrame:
             columns: list[list[np.ndarray]] = [[] for _ in names]
             for row, data in zip(part.column("_row").to_pylist(), part.column("_text").to_pylist(), strict=True):
                 lines = [line.split() for line in data.split(b"\n")]
-                words = np.array([xxhash.xxh64_intdigest(w) for line in lines for w in line], np.uint64)
-                at, runs = chosen_runs(words)
+                at, runs = chosen_runs(hashed_words(lines))
                 line = np.searchsorted(np.cumsum([len(line) for line in lines]), at, side="right")
                 for column, values in zip(columns, (np.full(len(at), row), runs.view(np.int64), at, line), strict=True):
                     column.append(values)
@@ -183,13 +230,13 @@ def repeated_stretches(docs: DataFrame, doc_id: str = "doc_id", text: str = "tex
     either end of a passage may be missing from the stretch. The first occurrence, by document
     and word, is not ``removed``; a stretch of which only a part occurred before is cut there.
     """
-    rows = docs.select(F.col(doc_id).alias("_doc"), F.xxhash64(doc_id, text).alias("_row"), F.encode(F.lower(F.coalesce(text, F.lit(""))), "UTF-8").alias("_text"))
+    rows = rows_of(docs, doc_id, text)
     runs = run_table(rows.select("_row", "_text"))
     twice = runs.groupBy("run").agg(F.count("*").alias("n")).where("n > 1").select("run")
     names = rows.select("_row", "_doc").distinct()
-    again = cut_lineage(runs.join(twice, "run", "left_semi").join(names, "_row").select("run", "_row", F.struct("_doc", "at", "line").alias("place")))
+    again = stored(runs.join(twice, "run", "left_semi").join(names, "_row").select("run", "_row", F.struct("_doc", "_row", "at", "line").alias("place")))
     firsts = again.groupBy("run").agg(F.min("place").alias("first"))
-    marked = again.join(firsts, "run").select("_row", "place.*", "first", (F.col("place") != F.col("first")).alias("removed"))
+    marked = again.join(firsts, "run").select("place.*", "first", (F.col("place") != F.col("first")).alias("removed"))
     order = Window.partitionBy("_row").orderBy("at")
     apart = F.coalesce(F.col("at") - F.lag("at").over(order) > MIN_WORDS + MAX_GAP, F.lit(False))
     turned = F.coalesce(F.col("removed") != F.lag("removed").over(order), F.lit(False))

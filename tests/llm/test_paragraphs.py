@@ -82,3 +82,16 @@ def test_passages_inside_other_text_are_found(spark, tmp_path):
 
 def test_stretches_of_an_empty_table(spark):
     assert repeated_stretches(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_short_lines_are_compared_together_and_null_ids_told_apart(spark):
+    rng = random.Random(5)
+    some = lambda n: [f"w{rng.randrange(10**6)}" for _ in range(n)]
+    verse, long = some(70), " ".join(some(30))
+    edited = [*verse[:11], "changed", *verse[12:50], "changed", *verse[51:]]
+    lines = lambda words, width: "\n".join(" ".join(words[i : i + width]) for i in range(0, len(words), width))
+    texts = [(5, f"{long}\n{lines(verse, 7)}"), (6, lines(edited, 10)), (None, " ".join(some(40)) + f"\n{long}"), (None, long), (7, lines(some(70), 7)), (8, "few words")]
+    rows = repeated_paragraphs(spark.createDataFrame(texts, "doc_id long, text string")).collect()
+    found = sorted((r.doc_id or 0, r.paragraph, r.last_line, r.removed) for r in rows)
+    assert [f[:3] for f in found] == [(0, 0, 0), (0, 1, 1), (5, 0, 0), (5, 1, 10), (6, 0, 6)]
+    assert sum(f[3] for f in found[:2]) == 1 and [f[3] for f in found[2:]] == [True, False, True]
