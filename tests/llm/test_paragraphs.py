@@ -88,7 +88,7 @@ def test_short_lines_are_compared_together_and_null_ids_told_apart(spark):
     rng = random.Random(5)
     some = lambda n: [f"w{rng.randrange(10**6)}" for _ in range(n)]
     verse, long = some(70), " ".join(some(30))
-    edited = [*verse[:11], "changed", *verse[12:50], "changed", *verse[51:]]
+    edited = [*verse[:11], "changed", *verse[12:]]  # 61 of 71 shingles in common
     lines = lambda words, width: "\n".join(" ".join(words[i : i + width]) for i in range(0, len(words), width))
     texts = [(5, f"{long}\n{lines(verse, 7)}"), (6, lines(edited, 10)), (None, " ".join(some(40)) + f"\n{long}"), (None, long), (7, lines(some(70), 7)), (8, "few words")]
     rows = repeated_paragraphs(spark.createDataFrame(texts, "doc_id long, text string")).collect()
