@@ -150,8 +150,8 @@ def repeated_paragraphs(docs: DataFrame, similarity: float = SIMILARITY, recall:
     rows = rows_of(docs, doc_id, text)
     texts = rows.select("_row", "_text")
     placed = stored(paragraph_table(texts, bands_for(similarity, recall)))
-    members = placed.select("_key", F.explode("bands").alias("bucket")).distinct()
-    leaders = members.groupBy("bucket").agg(F.min("_key").alias("a"), F.count("*").alias("n")).where("n > 1").select("bucket", "a")
+    members = placed.select("_key", "bands").distinct().select("_key", F.explode("bands").alias("bucket"))
+    leaders = members.groupBy("bucket").agg(F.min("_key").alias("a"), F.max("_key").alias("z")).where("a < z").select("bucket", "a")
     near = stored(members.join(leaders, "bucket").where("_key <> a").select("bucket", "a", F.col("_key").alias("b")))
     # Only candidates are compared; the others' shingles never leave their task while the list of candidates is small.
     compared = stored(near.select(F.col("a").alias("_key")).union(near.select(F.col("b").alias("_key"))).distinct())
