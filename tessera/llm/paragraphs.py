@@ -84,8 +84,10 @@ def band_values(shingles: np.ndarray, starts: np.ndarray, ends: np.ndarray, band
     odd = rng.integers(1 << 62, size=bands * ROWS_PER_BAND, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
     found = np.zeros((len(starts), bands), np.uint64)
     ranges = np.column_stack((starts, ends)).ravel()
+    values = np.zeros(len(shingles) + 1, np.uint64)  # one more, as the last range may end there
     for n, factor in enumerate(odd):
-        least = np.minimum.reduceat(np.append(shingles * factor, np.uint64(0)), ranges)[::2]
+        np.multiply(shingles, factor, out=values[:-1])
+        least = np.minimum.reduceat(values, ranges)[::2]
         band = n // ROWS_PER_BAND
         found[:, band] = (found[:, band] ^ (least >> np.uint64(7)) ^ np.uint64(band)) * np.uint64(0x9E3779B97F4A7C15)
     return found
