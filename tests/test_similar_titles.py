@@ -1,5 +1,6 @@
 import random
 
+import numpy as np
 import pytest
 
 from tessera.plans import similar_titles as S
@@ -35,3 +36,17 @@ def test_no_title_with_enough_ratings(spark):
     movies = spark.createDataFrame([(1, "a", "Drama")], "movieId long, title string, genres string")
     assert S.similar_titles(ratings, movies).count() == 0
     assert S.similar_titles(ratings, movies, min_ratings=1).count() == 0
+
+
+def test_only_scores_of_shared_users_are_multiplied(monkeypatch):
+    monkeypatch.setattr(S, "PRODUCTS", 3)
+    rng = np.random.default_rng(1)
+    dense = rng.integers(0, 10, (2, 40, 6)) * (rng.random((2, 40, 6)) < 0.2) / 2
+    sides = [(*(at.astype("i8") for at in np.nonzero(side)), side[np.nonzero(side)]) for side in dense]
+    products = np.zeros((6, 6))
+    S.add_products(products, *sides)
+    assert np.allclose(products, dense[0].T @ dense[1])
+    # Users on one side only add nothing.
+    users = np.arange(2_000_000)
+    S.add_products(products, (users, users % 6, users + 1.0), (users + len(users), users % 6, users + 1.0))
+    assert np.allclose(products, dense[0].T @ dense[1])
