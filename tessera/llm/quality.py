@@ -5,8 +5,8 @@ documents, one over those known to be good. A document's score is the mean log-l
 ratio of its n-grams between the two; documents that look much less like the good ones than
 like the rest are rejected. How low good documents score by chance is read off good ones that
 the target was not counted from, so small tables reject no more of them than large ones, and
-repeating a whole table changes no verdict. Everything is DataFrame expressions: texts never leave the JVM
-and only bucket counts are shuffled.
+repeating a whole table changes no verdict. Everything is DataFrame expressions: texts never leave the JVM,
+and only bucket counts and the texts of good documents are shuffled.
 """
 
 from __future__ import annotations
@@ -25,8 +25,8 @@ BUCKETS = 1 << 14
 #: Documents scoring below this many nats per n-gram are rejected, or below ``STRAYS`` of the good ones if that is less.
 MIN_SCORE = -0.05
 STRAYS = 0.01
-#: Good documents that shape the target distribution at most, lowest hashes first.
-MAX_TRUSTED = 20_000
+#: Bits, a power of two, that tell most other documents from good ones before texts are shuffled.
+MARKS = 1 << 23
 #: Added to each bucket on both sides, in shares of an average bucket, so that rarely filled buckets say little.
 PRIOR = 0.5
 
@@ -109,9 +109,22 @@ def measures(text: Column, ratios: Column) -> Column:
     )
 
 
-def trusted_ids(trusted: DataFrame, doc_id: str) -> DataFrame:
-    """At most ``MAX_TRUSTED`` ids, as ``_good``."""
-    return trusted.select(F.col(doc_id).alias("_good")).distinct().orderBy(F.xxhash64("_good"), "_good").limit(MAX_TRUSTED)
+def marks(ids: DataFrame) -> DataFrame:
+    """One row: ``MARKS`` bits in an array of longs; those set at the hashes of ``ids`` (column ``_good``)."""
+    set_bits = ids.select(F.xxhash64("_good").bitwiseAND(F.lit(MARKS - 1)).alias("at")).groupBy(F.expr("shiftright(at, 6)").alias("word"))
+    words = set_bits.agg(F.bit_or(F.expr("shiftleft(1L, CAST(at & 63 AS INT))")).alias("bits"))
+    every = ids.sparkSession.range(0, MARKS // 64, 1, 1).select(F.col("id").alias("word"), F.lit(0).cast("long").alias("bits"))
+    full = words.unionByName(every).groupBy("word").agg(F.bit_or("bits").alias("bits"))
+    return full.agg(F.transform(F.sort_array(F.collect_list(F.struct("word", "bits"))), lambda w: w["bits"]).alias("marks"))
+
+
+def good_texts(docs: DataFrame, trusted: DataFrame, doc_id: str, text: str) -> DataFrame:
+    """``_text`` of every document whose id is in ``trusted``, however many there are."""
+    ids = trusted.select(F.col(doc_id).cast(docs.schema[doc_id].dataType).alias("_good"))
+    at = F.xxhash64("_id").bitwiseAND(F.lit(MARKS - 1))
+    marked = F.getbit(F.get(marks(ids).scalar(), F.shiftright(at, 6).cast("int")), at.bitwiseAND(F.lit(63)).cast("int")) == 1
+    rows = docs.select(F.col(doc_id).alias("_id"), F.col(text).alias("_text")).where(marked)
+    return rows.join(ids, F.col("_id") == F.col("_good"), "left_semi").select("_text")
 
 
 def held_out(text: Column) -> Column:
@@ -125,19 +138,20 @@ def log_ratios(docs: DataFrame, trusted: DataFrame, doc_id: str = "doc_id", text
     ``ratios`` has the target of all good documents whose ids are in ``trusted``, ``half_ratios``
     that of those not held out.
     """
-    grams = (
-        docs.select(F.col(doc_id).alias("_id"), held_out(F.col(text)).alias("_out"), let(word_hashes(words_of(F.col(text))), lambda h: F.concat(h, joined(h, h, 1))).alias("_grams"))
-        .join(F.broadcast(trusted_ids(trusted, doc_id)), F.col("_id") == F.col("_good"), "left")
-        .select(F.col("_good").isNotNull().alias("_known"), "_out", F.explode_outer("_grams").alias("gram"))
-        .where("gram IS NOT NULL")
-    )
     sums = ["seen", "good", "half"]
-    counts = grams.groupBy(bucket(F.col("gram")).alias("bucket")).agg(
-        F.count("*").alias("seen"), F.count_if("_known").alias("good"), F.count_if(F.col("_known") & ~F.col("_out")).alias("half")
-    )
+
+    def counts(texts: DataFrame, *values: Column) -> DataFrame:
+        # The hash of a text is taken before its n-grams become rows, so once.
+        rows = texts.select(held_out(F.col("_text")).alias("_out"), let(word_hashes(words_of(F.col("_text"))), lambda h: F.concat(h, joined(h, h, 1))).alias("_grams"))
+        grams = rows.select("_out", F.explode("_grams").alias("gram"))
+        return grams.groupBy(bucket(F.col("gram")).alias("bucket")).agg(*[value.cast("long").alias(c) for c, value in zip(sums, values)])
+
+    none, each = F.any_value(F.lit(0)), F.count("*")
+    seen = counts(docs.select(F.col(text).alias("_text")), each, none, none)
+    good = counts(good_texts(docs, trusted, doc_id, text), none, each, F.count_if(~F.col("_out")))
     # Buckets that no document fills get a row too, so that a bucket's number is its place.
     every = docs.sparkSession.range(0, BUCKETS, 1, 1).select(F.col("id").cast("int").alias("bucket"), *[F.lit(0).cast("long").alias(c) for c in sums])
-    full = counts.unionByName(every).groupBy("bucket").agg(*[F.sum(c).alias(c) for c in sums])
+    full = seen.unionByName(good).unionByName(every).groupBy("bucket").agg(*[F.sum(c).alias(c) for c in sums])
     one = full.agg(*[F.sum(c).alias(c) for c in sums], F.sort_array(F.collect_list(F.struct("bucket", *sums))).alias("all"))
 
     def against(target: str) -> Column:
@@ -149,9 +163,8 @@ def log_ratios(docs: DataFrame, trusted: DataFrame, doc_id: str = "doc_id", text
 
 def lowest_score(docs: DataFrame, trusted: DataFrame, ratios: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """One row: the score below which documents are rejected, from the held-out good ones."""
-    good = docs.select(F.col(doc_id).alias("_id"), F.col(text).alias("_text")).where(held_out(F.col("_text")))
-    known = good.join(F.broadcast(trusted_ids(trusted, doc_id)), F.col("_id") == F.col("_good"), "left_semi")
-    rated = known.withColumn("_ratios", ratios.select("half_ratios").scalar())
+    good = good_texts(docs, trusted, doc_id, text).where(held_out(F.col("_text")))
+    rated = good.withColumn("_ratios", ratios.select("half_ratios").scalar())
     scores = rated.select(let(word_hashes(words_of(F.col("_text"))), lambda h: let(joined(h, h, 1), lambda p: mean_ratio(h, p, F.col("_ratios")))).alias("score"))
     return scores.agg(F.least(F.percentile_approx("score", STRAYS), F.lit(MIN_SCORE)).alias("lowest"))
 

@@ -50,3 +50,10 @@ def test_repeating_the_table_changes_no_verdict(spark, sf001):
     once = {r.doc_id: r.kept for r in quality.judge(docs, known).select("doc_id", "kept").collect()}
     often = quality.judge(again(docs), again(known)).select("doc_id", "kept").collect()
     assert len(often) == 5 * len(once) and all(r.kept == once[r.doc_id % 1000000000] for r in often)
+
+
+def test_all_good_documents_shape_the_target(spark):
+    # Made-up texts. With every document known to be good, both distributions are the same and no text leans either way.
+    docs = spark.range(24_000).selectExpr("id AS doc_id", "concat_ws(' ', transform(sequence(0, 11), i -> hash(id, i))) AS text")
+    scores = quality.judge(docs, docs.selectExpr("CAST(doc_id AS INT) AS doc_id")).selectExpr("min(score)", "max(score)").first()
+    assert tuple(scores) == (0, 0)
