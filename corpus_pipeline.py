@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm import bpe, mixing, personal_data, quality, simhash
+from tessera.operators.members import with_listed
 from tessera.sources.tables import read_table
 from tessera.workspace import fresh_folder
 
@@ -30,8 +31,8 @@ def keep_distinct(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFr
     place = F.struct(F.col("doc_id").isNull(), F.coalesce("doc_id", F.lit(0)), "_metadata.file_name", "_metadata.row_index")
     placed = docs.withColumn("_place", place)
     groups = simhash.near_duplicate_groups(placed, shingle=3, max_bits=3, doc_id="_place")
-    first = groups.where("_place = component_id").select("_place")
-    return placed.join(first, "_place", "left_semi").select(docs.columns)
+    copies = groups.where("_place <> component_id").select("_place")
+    return with_listed(placed, F.col("_place"), copies, "_copy").where("NOT _copy").select(docs.columns)
 
 
 def hide_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

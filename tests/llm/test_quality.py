@@ -57,3 +57,10 @@ def test_all_good_documents_shape_the_target(spark):
     docs = spark.range(24_000).selectExpr("id AS doc_id", "concat_ws(' ', transform(sequence(0, 11), i -> hash(id, i))) AS text")
     scores = quality.judge(docs, docs.selectExpr("CAST(doc_id AS INT) AS doc_id")).selectExpr("min(score)", "max(score)").first()
     assert tuple(scores) == (0, 0)
+
+
+def test_every_good_text_sets_the_lowest_score(spark):
+    # Made-up texts, all good; those with words of their own are all in the first half.
+    made = spark.range(6_000).selectExpr("id % 10 = 0 AS own", "concat_ws(' ', transform(sequence(0, 11), i -> concat(IF(id % 10 = 0, 'b', 'a'), hash(id, i) % 50))) AS _text")
+    known = made.where(~made.own | ~quality.second_half(made._text)).selectExpr("_text", "true AS _good")
+    assert quality.lowest_score(known, quality.log_ratios(known)).first().lowest < quality.MIN_SCORE
