@@ -9,8 +9,6 @@ one task.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,6 +25,7 @@ from tessera.operators.aggregates import (
     top_k_per_group,
 )
 from tessera.operators.ordering import numbered
+from tessera.operators.recommend import best_unknown
 from tessera.sources.tables import read_table
 from tessera.workspace import cut_lineage
 
@@ -333,9 +332,6 @@ def recommendations(ratings: DataFrame, movies: DataFrame, k: int = 10, **model_
     The model is trained on each user's mean valid rating per title, so repeated and
     off-scale rows do not distort it; users without a valid rating get no suggestions. Ids of
     any size are numbered from 0 for the model, which takes 32 bits.
-
-    The model cannot leave out rated titles, so users are grouped by how many they have rated,
-    in powers of 4, and each group asks for so many more.
     """
     users = numbered(ratings.select("userId").distinct(), "userId", "user")
     titles = numbered(ratings.select("movieId").distinct(), "movieId", "item")
@@ -345,16 +341,8 @@ def recommendations(ratings: DataFrame, movies: DataFrame, k: int = 10, **model_
     if training_matrix(rows).isEmpty():  # nothing to learn from
         return ratings.sparkSession.createDataFrame([], "userId long, rank int, movieId long, title string, score double")
     model = fit_ratings_model(rows, **model_args)
-    rated = rows.select("userId", "movieId").distinct()
-    sizes = cut_lineage(rated.groupBy("userId").agg(F.ceil(F.log2(F.count(F.lit(1))) / 2).cast("int").alias("size")))
-    offers = [
-        model.recommendForUserSubset(sizes.where(F.col("size") == row["size"]), k + 4 ** row["size"])
-        for row in sizes.select("size").distinct().collect()  # 16 at most, as titles have 32-bit numbers
-    ]
-    offered = reduce(DataFrame.union, offers).select("userId", F.inline("recommendations").alias("movieId", "score"))
-    fresh = offered.join(rated, ["userId", "movieId"], "left_anti")
-    best = top_k_per_group(fresh, ["userId"], k, [F.col("score").desc(), F.col("movieId")])
-    named = best.select(F.col("userId").alias("user"), F.col("movieId").alias("item"), F.col("rank").cast("int"), F.col("score").cast("double"))
+    rated = rows.select(F.col("userId").alias("user"), F.col("movieId").alias("item"))
+    named = best_unknown(model.userFactors, model.itemFactors, rated, k)
     return (
         named.join(users, "user")
         .join(titles, "item")
