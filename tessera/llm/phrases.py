@@ -3,42 +3,45 @@
 The documents are split into shards, which are scanned one after the other, round and round. Words are
 counted from the start. A longer phrase becomes active as soon as both its subphrases, the one
 without its last and the one without its first word, have been found often enough; it is then
-counted for one full round, so its count is exact, and scans count phrases of all lengths side by side.
+counted for one full round, and scans count phrases of all lengths side by side.
 
-Which phrases are frequent is handed to the scans as the step in which each of a fixed number of hash buckets became
-so. A rare phrase in the bucket of a frequent one costs some counting and changes no result.
-Counts are kept in a table bucketed by phrase, which later steps read without a shuffle, and apart by the step
-in which phrases became active. Once a round is over, only the frequent phrases of its first step are kept.
+These scans count hashes. What they hand on is the step in which each of a fixed number of hash buckets
+came to hold a frequent phrase. A last scan spells the phrases in such buckets and counts them exactly, so a
+rare phrase in the bucket of a frequent one costs some counting and changes no result.
 """
 
 from __future__ import annotations
 
 import uuid
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm.batches import slices
+from tessera.llm.often import BLOCKS, buckets, frequent_buckets, hash_blocks
 from tessera.operators.aggregates import top_k_per_group
 from tessera.sources.tables import read_table
-from tessera.workspace import cut_lineage, fresh_folder
+from tessera.workspace import fresh_folder, stored
 
 SHARDS = 2
 MIN_COUNT = 10
 LONGEST = 3
 #: Phrases returned for each language, and the share (in percent) of a phrase's places inside a longer one that makes it redundant.
 TOP, INSIDE = 2000, 50
-BUCKET_BITS = 23
+BUCKET_BITS = 24
 #: Text whose phrases are combined before they leave a task.
 SLICE_BYTES = 3 << 20
+#: Tasks that add up the hashes of a round.
+MERGE_TASKS = 64
 NEVER = 255
-COUNTS = "lang string, phrase string, active int, n long"
 
 #: For each byte: 0 within words, 1 between words, 2 between pieces.
 KINDS = np.zeros(256, np.uint8)
@@ -50,160 +53,144 @@ BASE = np.uint64(0x9E3779B97F4A7C15)
 BASE_INVERSE = np.uint64(pow(int(BASE), -1, 1 << 64))
 
 
-# ---------------------------------------------------------------- hash buckets
+# ---------------------------------------------------------------- words and hashes
 
 
-def powers(base: np.uint64, count: int) -> np.ndarray:
-    factors = np.full(count, base, np.uint64)
-    factors[:1] = 1
-    return np.multiply.accumulate(factors)
+class Words(NamedTuple):
+    """The words of some texts in order: their bytes, and for each word its place, piece and language."""
 
+    raw: np.ndarray
+    inside: np.ndarray
+    starts: np.ndarray
+    ends: np.ndarray
+    piece: np.ndarray
+    lang: np.ndarray
+    names: pa.Array
 
-def text_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """For each text the sum of its bytes times powers of ``BASE``, and the power for its length."""
-    sizes = pc.binary_length(texts).to_numpy(zero_copy_only=False).astype(np.int64)
-    joined = np.frombuffer(b"".join(texts.cast(pa.binary()).to_pylist()), np.uint8).astype(np.uint64)
-    ends = np.cumsum(sizes)
-    sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(joined * powers(BASE, len(joined)))))
-    hashes = (sums[ends] - sums[ends - sizes]) * powers(BASE_INVERSE, len(joined) + 1)[ends - sizes]
-    return hashes, powers(BASE, int(sizes.max(initial=0)) + 1)[sizes]
+
+def words_of(langs: pa.Array, texts: pa.Array) -> Words:
+    parts = texts.cast(pa.binary()).to_pylist()
+    raw = LOWER[np.frombuffer(b"\n".join(parts), np.uint8)]
+    kinds = KINDS[raw]
+    inside = np.concatenate(([False], kinds == 0, [False]))
+    starts, ends = np.flatnonzero(inside[1:] & ~inside[:-1]), np.flatnonzero(inside[:-1] & ~inside[1:])
+    piece = np.cumsum(kinds == 2, dtype=np.int32)[starts]
+    doc = np.searchsorted(np.cumsum([len(p) + 1 for p in parts]), starts, side="right")
+    names = langs.dictionary_encode()
+    return Words(raw, inside[1:-1], starts, ends, piece, names.indices.to_numpy()[doc], names.dictionary)
 
 
-def longer_hashes(left: np.ndarray, power: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """Hashes of two texts joined by a blank, from those of the texts."""
-    return left + power * (np.uint64(32) + BASE * right)
+def powers(base: np.uint64, count: int) -> np.ndarray:
+    factors = np.full(count, base, np.uint64)
+    factors[:1] = 1
+    return np.multiply.accumulate(factors)
 
 
-def buckets(hashes: np.ndarray, langs: np.ndarray, count: int) -> np.ndarray:
-    """Numbers below ``count``, a power of two, for phrases with these hashes in languages with those."""
-    mixed = (hashes ^ (hashes >> np.uint64(29)) ^ langs) * BASE
-    return ((mixed ^ (mixed >> np.uint64(32))) * BASE >> np.uint64(65 - count.bit_length())).astype(np.int64)
+def phrases_from(words: Words, step: int, since: list[np.ndarray]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For one word, two words and so on: hashes of the phrases from each word on, and the steps they are active from.
 
+    ``since[k]`` has the step in which each bucket came to hold a frequent phrase of ``k + 1`` words.
+    """
+    up, down = powers(BASE, len(words.raw) + 1), powers(BASE_INVERSE, len(words.raw) + 1)
+    sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(words.raw * up[:-1])))
+    # A text's hash is the sum of its bytes times powers of the base, so hashes of longer phrases follow from shorter ones.
+    single, size = (sums[words.ends] - sums[words.starts]) * down[words.starts], up[words.ends - words.starts]
+    salt = np.array([xxhash.xxh64_intdigest(name) for name in words.names.to_pylist()], np.uint64)[words.lang]
+    hashes, power, active = single, size, np.zeros(len(single), np.uint8)
+    for width in range(1, LONGEST + 1):
+        mixed = (hashes ^ (hashes >> np.uint64(29)) ^ salt[: len(hashes)]) * BASE
+        mixed = (mixed ^ (mixed >> np.uint64(32))) * BASE
+        yield mixed, active
+        if width < LONGEST:
+            ready = since[width - 1][buckets(mixed, len(since[0]).bit_length() - 1)]
+            ready[active > step] = NEVER
+            active = np.maximum(ready[:-1], ready[1:])
+            active[words.piece[:-width] != words.piece[width:]] = NEVER
+            hashes = hashes[:-1] + power[:-1] * (np.uint64(32) + BASE * single[width:])
+            power = power[:-1] * BASE * size[width:]
+
+
+# ---------------------------------------------------------------- scans
+
+
+def scan_shard(docs: DataFrame, step: int, shards: int, since: Broadcast, min_count: int) -> DataFrame:
+    """Hashes of all phrases that step ``step`` has to count in one shard of ``docs(lang, text)``."""
+    room, bits = SLICE_BYTES, BUCKET_BITS
 
-# ---------------------------------------------------------------- one scan
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in slices(batches, "text", room):
+            words = words_of(part.column("lang"), part.column("text"))
+            for width, (hashes, active) in enumerate(phrases_from(words, step, since.value) if len(words.starts) else (), 1):
+                yield hash_blocks(width, hashes[(active <= step) & (active > step - shards)], min_count, bits)
 
+    return docs.select("lang", "text").mapInArrow(run, BLOCKS)
 
-def count_slice(langs: pa.Array, texts: pa.Array, step: int, shards: int, since: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
-    """Counts of the phrases that step ``step`` has to count in some texts, by length.
 
-    ``since[k]`` has the step in which the phrases of ``k + 1`` words in each bucket became frequent.
-    """
-    parts = texts.cast(pa.binary()).to_pylist()
-    raw = LOWER[np.frombuffer(b"\n".join(parts), np.uint8)]
-    kinds = KINDS[raw]
-    inside = np.concatenate(([False], kinds == 0, [False]))
-    starts, ends = np.flatnonzero(inside[1:] & ~inside[:-1]), np.flatnonzero(inside[:-1] & ~inside[1:])
-    if not len(starts):
+def count_slice(words: Words, since: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
+    """``(lang, phrase, n)`` of the phrases in frequent buckets, and of all words together as an empty phrase."""
+    totals = np.bincount(words.lang, minlength=len(words.names))
+    yield pa.RecordBatch.from_pydict({"lang": words.names, "phrase": pa.array([""] * len(totals)), "n": totals})
+    if not len(words.starts):
         return
-    offsets = np.concatenate(([0], np.cumsum(ends - starts))).astype(np.int32)
-    words = pa.StringArray.from_buffers(len(starts), pa.py_buffer(offsets), pa.py_buffer(raw[inside[1:-1]])).dictionary_encode()
-    piece = np.searchsorted(np.flatnonzero(kinds == 2), starts)
-    doc = np.searchsorted(np.cumsum([len(p) + 1 for p in parts]), starts, side="right")
-    names = langs.dictionary_encode()
-    keys = names.indices.to_numpy()[doc].astype(np.int64) * len(words.dictionary) + words.indices.to_numpy()
-    at, unique = pd.factorize(keys)
-    lang, word = np.divmod(unique, len(words.dictionary))
-    spelling = words.dictionary.take(pa.array(word))
-    word_hashes, word_power = text_hashes(spelling)
-    lang_hashes = text_hashes(names.dictionary)[0]
-
-    def batch(ids: np.ndarray, spelled: np.ndarray, active: np.ndarray, lang: np.ndarray) -> pa.RecordBatch:
-        counts = np.bincount(ids, minlength=len(spelled))
-        some = np.flatnonzero(counts)
-        some = some[np.lexsort(spelled[some].T[::-1])]  # phrases with the same beginning together take less room
-        phrase = [spelling.take(pa.array(words)) for words in spelled[some].T]
-        columns = {"lang": names.dictionary.take(pa.array(lang[some])), "phrase": pc.binary_join_element_wise(*phrase, " ")}
-        return pa.RecordBatch.from_pydict({**columns, "active": pa.array(active[some], pa.int32()), "n": counts[some]})
-
-    # Of the phrases of one length: first words in the text and numbers there; words, hashes and languages by number.
-    place, first_at = np.arange(len(at)), at
-    spelled, hashes, power = np.arange(len(unique))[:, None], word_hashes, word_power
-    if step < shards:
-        yield batch(at, spelled, np.zeros(len(spelled)), lang)
-    for frequent in since:
-        ready = frequent[buckets(hashes, lang_hashes[lang], len(frequent))].astype(np.int64)[at]
-        left = np.flatnonzero(np.diff(place) == 1)
-        active = np.maximum(ready[left], ready[left + 1])
-        last = place[left] + spelled.shape[1]
-        open_now = (active <= step) & (piece[place[left]] == piece[last])
-        left, active, last = left[open_now], active[open_now], last[open_now]
-        if not len(left):
-            return
-        new_at, unique = pd.factorize(at[left] * len(word_hashes) + first_at[last])
-        shorter, added = np.divmod(unique, len(word_hashes))
-        spelled = np.column_stack((spelled[shorter], added))
-        hashes = longer_hashes(hashes[shorter], power[shorter], word_hashes[added])
-        power = power[shorter] * BASE * word_power[added]
-        place, at, lang = place[left], new_at, lang[shorter]
-        became = np.zeros(len(spelled))
-        became[at] = active
-        yield batch(at[step < active + shards], spelled, became, lang)
-
-
-def count_shard(docs: DataFrame, step: int, shards: int, since: Broadcast) -> DataFrame:
-    """Counts of all phrases to be counted in one shard of ``docs(lang, text)``."""
+    offsets = np.concatenate(([0], np.cumsum(words.ends - words.starts))).astype(np.int32)
+    spelled = pa.StringArray.from_buffers(len(words.starts), pa.py_buffer(offsets), pa.py_buffer(words.raw[words.inside])).dictionary_encode()
+    word = spelled.indices.to_numpy().astype(np.int64)
+    shorter = words.lang.astype(np.int64)  # numbers of the phrases without their last word
+    for width, (hashes, active) in enumerate(phrases_from(words, NEVER - 1, since), 1):
+        frequent = since[width - 1][buckets(hashes, len(since[0]).bit_length() - 1)] < NEVER
+        at = np.flatnonzero(frequent & (active < NEVER))
+        ids, unique = pd.factorize(shorter[at] * len(spelled.dictionary) + word[at + width - 1])
+        place = np.zeros(len(unique), np.int64)
+        place[ids] = at
+        phrase = [spelled.dictionary.take(pa.array(word[place + n])) for n in range(width)]
+        columns = {"lang": words.names.take(pa.array(words.lang[place])), "phrase": pc.binary_join_element_wise(*phrase, " ")}
+        yield pa.RecordBatch.from_pydict({**columns, "n": np.bincount(ids, minlength=len(unique))})
+        shorter = np.zeros(len(word), np.int64)
+        shorter[at] = ids
+
+
+def count_phrases(docs: DataFrame, since: Broadcast) -> DataFrame:
+    """Exact counts ``(lang, phrase, n)`` of all phrases in frequent buckets."""
     room = SLICE_BYTES
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, "text", room):
-            yield from count_slice(part.column("lang"), part.column("text"), step, shards, since.value)
+            yield from count_slice(words_of(part.column("lang"), part.column("text")), since.value)
 
-    return docs.select("lang", "text").mapInArrow(run, COUNTS).groupBy("lang", "phrase", "active").agg(F.sum("n").alias("n"))
+    return docs.select("lang", "text").mapInArrow(run, "lang string, phrase string, n long").groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
 
 
 def words_in(phrase: str) -> Column:
     return F.length(phrase) - F.length(F.translate(phrase, " ", "")) + 1
 
 
-def frequent_buckets(frequent: DataFrame) -> list[np.ndarray]:
-    """Which hash buckets hold phrases of ``frequent(lang, phrase)``, by length; bitmaps of a fixed size come to the driver."""
-    count = 1 << BUCKET_BITS
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in batches:
-            found = buckets(text_hashes(part.column("phrase"))[0], text_hashes(part.column("lang"))[0], count)
-            yield pa.RecordBatch.from_arrays([part.column("words"), pa.array(found)], ["words", "bucket"])
-
-    bits = frequent.select("lang", "phrase", words_in("phrase").alias("words")).where(F.col("words") < LONGEST).mapInArrow(run, "words int, bucket long")
-    number, place = F.bitmap_bucket_number("bucket"), F.bitmap_bit_position("bucket")
-    found = [np.zeros(count + (1 << 16), bool) for _ in range(1, LONGEST)]
-    for row in bits.groupBy("words", number.alias("number")).agg(F.bitmap_construct_agg(place).alias("bits")).collect():
-        # Numbers start at 1 but for bucket 0, which has a map of its own.
-        begin = (row["number"] - 1) * 32768 + 1 if row["number"] else 0
-        one = np.unpackbits(np.frombuffer(row["bits"], np.uint8), bitorder="little").astype(bool)
-        found[row["words"] - 1][begin : begin + len(one)] |= one
-    return [one[:count] for one in found]
-
-
 def phrase_counts(docs: DataFrame, min_count: int = MIN_COUNT, shards: int = SHARDS) -> tuple[DataFrame, DataFrame]:
     """Words of each language ``(lang, n)``, and all phrases found at least ``min_count`` times ``(lang, phrase, n)``.
 
     ``docs`` has the columns ``lang``, ``text`` and ``shard``, a number below ``shards``.
     """
     spark = docs.sparkSession
-    folder = fresh_folder(spark, "phrases")
-    table, parts = f"phrases_{uuid.uuid4().hex}", int(spark.conf.get("spark.sql.shuffle.partitions"))
-    since = [np.full(1 << BUCKET_BITS, NEVER, np.uint8) for _ in range(1, LONGEST)]
+    folder, table = fresh_folder(spark, "phrases"), f"phrases_{uuid.uuid4().hex}"
+    since = [np.full(1 << BUCKET_BITS, NEVER, np.uint8) for _ in range(LONGEST)]
     step, end = 0, shards
     while step < end:
         known = spark.sparkContext.broadcast(since)
-        writer = count_shard(docs.where(F.col("shard") == step % shards), step, shards, known).write.mode("append")
-        writer.partitionBy("active").bucketBy(parts, "lang", "phrase").option("path", f"{folder}/counts").saveAsTable(table)
+        scan = scan_shard(docs.where(F.col("shard") == step % shards), step, shards, known, min_count)
+        writer = scan.withColumn("step", F.lit(step)).write.mode("append").partitionBy("step")
+        writer.bucketBy(MERGE_TASKS, "range").option("path", f"{folder}/hashes").saveAsTable(table)
         known.destroy()
         step += 1
-        recent = spark.table(table).where(F.col("active") >= step - shards)
-        totals = recent.groupBy("lang", "phrase", "active").agg(F.sum("n").alias("n")).where(F.col("n") >= min_count)
-        found = f"{folder}/frequent/step={step}"
-        totals.write.parquet(found)
-        for steps, frequent in zip(since, frequent_buckets(spark.read.parquet(found))):
-            new = frequent & (steps == NEVER)
-            if new.any():
-                steps[new], end = step, step + shards
-    sizes = cut_lineage(spark.table(table).where(F.col("active") == 0).groupBy("lang").agg(F.sum("n").alias("n")))
-    # Phrases are complete in the step that ends their round.
-    complete = spark.read.parquet(f"{folder}/frequent").where(F.col("active") + shards == F.col("step"))
+        last_round = spark.table(table).where(F.col("step") >= step - shards).drop("step")
+        for width, frequent in frequent_buckets(last_round, min_count, BUCKET_BITS).items():
+            new = frequent & (since[width - 1] == NEVER)
+            since[width - 1][new] = step
+            if width < LONGEST and new.any():
+                end = step + shards
     spark.sql(f"DROP TABLE {table}")  # its files stay
-    return sizes, complete.select("lang", "phrase", "n")
+    known = spark.sparkContext.broadcast(since)
+    counts = stored(count_phrases(docs, known).where((F.col("n") >= min_count) | (F.col("phrase") == "")))
+    known.destroy()
+    return counts.where("phrase = '' AND n > 0").select("lang", "n"), counts.where("phrase <> ''")
 
 
 # ---------------------------------------------------------------- scores
