@@ -11,7 +11,8 @@ decided per connected component: its first paragraph stays.
 
 For passages a document is one sequence of words. Of every few runs of ``MIN_WORDS`` words in a
 row the one with the smallest hash is looked up in all documents. The choice depends on the
-words alone, so two copies of a passage choose the same runs, whatever stands around them.
+words alone, so two copies of a passage choose the same runs, whatever stands around them. A map of
+hash buckets, made first, keeps most runs that occur once from leaving their task.
 """
 
 from __future__ import annotations
@@ -21,10 +22,12 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.llm.batches import slices
+from tessera.llm.often import BLOCKS, buckets, frequent_buckets, hash_blocks
 from tessera.operators.components import components
 from tessera.sources.tables import read_table
 from tessera.workspace import stored
@@ -39,6 +42,8 @@ ROWS_PER_BAND = 4
 RUNS_PER_CHOICE = 5
 #: Words between repeated runs that still belong to the passage: a changed word and the runs not chosen beside it.
 MAX_GAP = 2 * (RUNS_PER_CHOICE - 1) + 1
+#: Size of the map that tells which runs may occur twice: 2**27 bits.
+RUN_BITS = 27
 
 
 def bands_for(similarity: float, recall: float, rows: int = ROWS_PER_BAND) -> int:
@@ -204,23 +209,39 @@ def chosen_runs(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return at, runs[at]
 
 
-def run_table(texts: DataFrame) -> DataFrame:
-    """``(_row, run, at, line)`` of the chosen runs of ``texts(_row, _text)``: hash, first word and its line."""
-    names = ["_row", "run", "at", "line"]
+def repeated_buckets(texts: DataFrame) -> np.ndarray:
+    """Bits of the hash buckets that hold a run chosen twice or more in ``texts(_text)``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, "_text"):
-            columns: list[list[np.ndarray]] = [[] for _ in names]
-            for row, data in zip(part.column("_row").to_pylist(), part.column("_text").to_pylist(), strict=True):
+            runs = [chosen_runs(hashed_words([data.split()]))[1] for data in part.column("_text").to_pylist()]
+            yield hash_blocks(0, np.concatenate(runs), 2, RUN_BITS)
+
+    found = frequent_buckets(texts.select("_text").mapInArrow(run, BLOCKS), 2, RUN_BITS)
+    return np.packbits(found.get(0, np.zeros(1 << RUN_BITS, bool)))
+
+
+def run_table(texts: DataFrame, repeated: Broadcast) -> DataFrame:
+    """``(_row, _doc, run, at, line)`` of the chosen runs of ``texts(_row, _doc, _text)`` in repeated buckets: hash, first word and its line."""
+    names = ["_row", "_doc", "run", "at", "line"]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in slices(batches, "_text"):
+            columns: list[list[np.ndarray]] = [[] for _ in range(4)]
+            for number, data in enumerate(part.column("_text").to_pylist()):
                 lines = [line.split() for line in data.split(b"\n")]
                 at, runs = chosen_runs(hashed_words(lines))
+                place = buckets(runs, RUN_BITS)
+                again = (repeated.value[place >> 3] >> (7 - (place & 7)).astype(np.uint8) & 1).astype(bool)
+                at, runs = at[again], runs[again]
                 line = np.searchsorted(np.cumsum([len(line) for line in lines]), at, side="right")
-                for column, values in zip(columns, (np.full(len(at), row), runs.view(np.int64), at, line), strict=True):
+                for column, values in zip(columns, (np.full(len(at), number), runs.view(np.int64), at, line), strict=True):
                     column.append(values)
-            kinds = (np.int64, np.int64, np.int32, np.int32)
-            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c).astype(k)) for c, k in zip(columns, kinds, strict=True)], names)
+            number, *rest = (pa.array(np.concatenate(c).astype(k)) for c, k in zip(columns, (np.int64, np.int64, np.int32, np.int32), strict=True))
+            yield pa.RecordBatch.from_arrays([part.column("_row").take(number), part.column("_doc").take(number), *rest], names)
 
-    return texts.mapInArrow(run, "_row long, run long, at int, line int")
+    kind = texts.schema["_doc"].dataType.simpleString()
+    return texts.select("_row", "_doc", "_text").mapInArrow(run, f"_row long, _doc {kind}, run long, at int, line int")
 
 
 def repeated_stretches(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -233,11 +254,11 @@ def repeated_stretches(docs: DataFrame, doc_id: str = "doc_id", text: str = "tex
     and word, is not ``removed``; a stretch of which only a part occurred before is cut there.
     """
     rows = rows_of(docs, doc_id, text)
-    runs = run_table(rows.select("_row", "_text"))
-    twice = runs.groupBy("run").agg(F.count("*").alias("n")).where("n > 1").select("run")
-    names = rows.select("_row", "_doc").distinct()
-    again = stored(runs.join(twice, "run", "left_semi").join(names, "_row").select("run", "_row", F.struct("_doc", "_row", "at", "line").alias("place")))
-    firsts = again.groupBy("run").agg(F.min("place").alias("first"))
+    repeated = rows.sparkSession.sparkContext.broadcast(repeated_buckets(rows))
+    runs = stored(run_table(rows, repeated))
+    repeated.destroy()
+    again = runs.select("run", "_row", F.struct("_doc", "_row", "at", "line").alias("place"))
+    firsts = again.groupBy("run").agg(F.min("place").alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
     marked = again.join(firsts, "run").select("place.*", "first", (F.col("place") != F.col("first")).alias("removed"))
     order = Window.partitionBy("_row").orderBy("at")
     apart = F.coalesce(F.col("at") - F.lag("at").over(order) > MIN_WORDS + MAX_GAP, F.lit(False))

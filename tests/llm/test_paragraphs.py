@@ -2,7 +2,7 @@
 
 import random
 
-from tessera.llm.paragraphs import bands_for, document_repeats, repeated_paragraphs, repeated_stretches
+from tessera.llm.paragraphs import bands_for, document_repeats, repeated_buckets, repeated_paragraphs, repeated_stretches, rows_of, run_table
 
 
 def shingles(line):
@@ -95,3 +95,13 @@ def test_short_lines_are_compared_together_and_null_ids_told_apart(spark):
     found = sorted((r.doc_id or 0, r.paragraph, r.last_line, r.removed) for r in rows)
     assert [f[:3] for f in found] == [(0, 0, 0), (0, 1, 1), (5, 0, 0), (5, 1, 10), (6, 0, 6)]
     assert sum(f[3] for f in found[:2]) == 1 and [f[3] for f in found[2:]] == [True, False, True]
+
+
+def test_only_runs_that_may_occur_twice_leave_their_task(spark):
+    rng = random.Random(6)
+    some = lambda n: [f"w{rng.randrange(10**6)}" for _ in range(n)]
+    passage = some(60)
+    texts = [(i, " ".join(some(500) + (passage if i < 2 else []) + some(500))) for i in range(20)]
+    rows = rows_of(spark.createDataFrame(texts, "doc_id long, text string"), "doc_id", "text")
+    runs = run_table(rows, spark.sparkContext.broadcast(repeated_buckets(rows))).collect()
+    assert {r._doc for r in runs} == {0, 1} and all(500 <= r["at"] <= 540 for r in runs)
