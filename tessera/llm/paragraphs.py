@@ -4,10 +4,9 @@ Whole paragraphs are compared by MinHash banding, exact Jaccard and components.
 inside longer text, or spread over short lines, are found by the runs of words they share.
 
 Equal paragraphs are collapsed first. Each distinct one gets MinHash values over its five-word
-shingles, cut into bands; paragraphs that agree on a band are candidates. A band's members are
-compared with its first member, and only where that comparison leaves a closer pair possible
-also with each other, so a large group of copies costs one comparison each. Removals are
-decided per connected component: its first paragraph stays.
+shingles, cut into bands; paragraphs that agree on a band are candidates. Tasks search the members of
+a band outwards from one to the next, and return one link for each member they reach, not one for each
+pair that is alike. Removals are decided per connected component: its first paragraph stays.
 
 For passages a document is one sequence of words. Of every few runs of ``MIN_WORDS`` words in a
 row the one with the smallest hash is looked up in all documents. The choice depends on the
@@ -21,6 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -38,6 +38,10 @@ SIMILARITY = 0.8
 #: Share of pairs at the threshold that banding must find.
 RECALL = 0.995
 ROWS_PER_BAND = 4
+#: Members of a band that are searched together; those of a larger band are split, and each two parts searched.
+MAX_MEMBERS = 2000
+#: Members of small bands that share a task's group.
+GROUP_ROWS = 20_000
 #: One of so many neighbouring runs of words is looked up: any 24 words in a row hold one.
 RUNS_PER_CHOICE = 5
 #: Words between repeated runs that still belong to the passage: a changed word and the runs not chosen beside it.
@@ -137,13 +141,55 @@ def rows_of(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
     return docs.select(F.xxhash64(doc_id, text).alias("_row"), F.col(doc_id).alias("_doc"), lower.alias("_text"))
 
 
-def alike(pairs: DataFrame, shingles: DataFrame) -> DataFrame:
-    """``pairs(a, b)`` plus ``likeness``, the exact Jaccard similarity of their shingles."""
-    one = shingles.select(F.col("_key").alias("a"), F.col("_shingles").alias("_a"))
-    other = shingles.select(F.col("_key").alias("b"), F.col("_shingles").alias("_b"))
-    common = F.size(F.array_intersect("_a", "_b"))
-    both = pairs.select("a", "b").distinct().join(one, "a").join(other, "b")
-    return both.select("a", "b", (common / (F.size("_a") + F.size("_b") - common)).alias("likeness"))
+def spanning_links(bands: np.ndarray, sizes: np.ndarray, shingles: np.ndarray, similarity: float) -> Iterator[tuple[int, np.ndarray]]:
+    """Rows and the rows linked to them, just enough to connect all that are alike within a band.
+
+    Rows with the same number in ``bands`` stand together; ``shingles`` holds ``sizes`` distinct hashes of each.
+    """
+    _, shingles = np.unique(shingles, return_inverse=True)
+    ends = np.cumsum(sizes)
+    starts = ends - sizes
+    marked = np.zeros(len(shingles), np.int32)
+    edges = np.flatnonzero(np.diff(bands, prepend=bands[0] - 1, append=bands[-1] + 1))
+    for first, last in zip(edges[:-1], edges[1:], strict=True):
+        within, places = shingles[starts[first] : ends[last - 1]], starts[first:last] - starts[first]
+        apart = np.ones(last - first, bool)
+        while apart.any():
+            reached = [int(apart.argmax())]
+            apart[reached] = False
+            for row in reached:
+                if not apart.any():
+                    break
+                own = shingles[starts[first + row] : ends[first + row]]
+                marked[own] = 1
+                common = np.add.reduceat(marked[within], places)
+                marked[own] = 0
+                found = np.flatnonzero(apart & (common / (sizes[first:last] + len(own) - common) >= similarity))
+                if len(found):
+                    yield first + row, first + found
+                    apart[found] = False
+                    reached.extend(found.tolist())
+
+
+def links_in_bands(members: DataFrame, shingles: DataFrame, similarity: float) -> DataFrame:
+    """Links ``(a, b)`` that connect all paragraphs alike within a band, from ``members(bucket, _key, n)``, ``n`` to a band."""
+    parts = F.ceil(2 * F.col("n") / MAX_MEMBERS)
+    split = members.withColumn("parts", F.when(F.col("n") > MAX_MEMBERS, parts).otherwise(1)).withColumn("part", F.expr("pmod(xxhash64(_key), parts)"))
+    pairs = split.withColumn("other", F.explode(F.expr("sequence(0, parts - 1)"))).where("parts = 1 OR part <> other")
+    placed = pairs.select("_key", F.xxhash64("bucket", F.least("part", "other"), F.greatest("part", "other")).alias("band"))
+    groups = members.count() // GROUP_ROWS + 1
+
+    def search(group: pa.Table) -> pa.Table:
+        group = group.sort_by("band").combine_chunks()
+        keys, lists = group.column("_key"), group.column("_shingles")
+        sizes = pc.list_value_length(lists).to_numpy().astype(np.int64)
+        found = list(spanning_links(group.column("band").to_numpy(), sizes, pc.list_flatten(lists).to_numpy(), similarity))
+        a = np.repeat([row for row, _ in found], [len(rows) for _, rows in found]).astype(np.int64)
+        b = np.concatenate([np.zeros(0, np.int64), *(rows for _, rows in found)])
+        return pa.table({"a": keys.take(pa.array(a)), "b": keys.take(pa.array(b))})
+
+    rows = placed.join(shingles, "_key").select(F.pmod("band", F.lit(groups)).alias("group"), "band", "_key", "_shingles")
+    return rows.groupBy("group").applyInArrow(search, "a binary, b binary")
 
 
 def repeated_paragraphs(docs: DataFrame, similarity: float = SIMILARITY, recall: float = RECALL, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -157,21 +203,13 @@ def repeated_paragraphs(docs: DataFrame, similarity: float = SIMILARITY, recall:
     rows = rows_of(docs, doc_id, text)
     texts = rows.select("_row", "_text")
     placed = stored(paragraph_table(texts, bands_for(similarity, recall)))
-    members = placed.select("_key", "bands").distinct().select("_key", F.explode("bands").alias("bucket"))
-    leaders = members.groupBy("bucket").agg(F.min("_key").alias("a"), F.max("_key").alias("z")).where("a < z").select("bucket", "a")
-    near = stored(members.join(leaders, "bucket").where("_key <> a").select("bucket", "a", F.col("_key").alias("b")))
+    banded = placed.select("_key", "bands").distinct().select("_key", F.explode("bands").alias("bucket"))
+    shared = banded.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
+    members = stored(banded.join(shared, "bucket"))
     # Only candidates are compared; the others' shingles never leave their task while the list of candidates is small.
-    compared = stored(near.select(F.col("a").alias("_key")).union(near.select(F.col("b").alias("_key"))).distinct())
-    wanted = paragraph_table(texts).select("_key", "_shingles").join(compared, "_key", "left_semi")
-    shingles = stored(wanted.groupBy("_key").agg(F.first("_shingles").alias("_shingles")))
-    rated = stored(alike(near, shingles))
-    # By the triangle inequality two members can only be alike if they are about as far from the leader.
-    far = near.join(rated, ["a", "b"]).select("bucket", "b", "likeness")
-    left, right = far.where(F.col("likeness") < similarity), far.select("bucket", F.col("b").alias("c"), F.col("likeness").alias("other"))
-    possible = (F.abs(F.col("likeness") - F.col("other")) <= 1 - similarity + 1e-9)
-    once = (F.col("b") < F.col("c")) | (F.col("other") >= similarity)
-    rest = left.join(right, "bucket").where(possible & once & (F.col("b") != F.col("c"))).select(F.col("b").alias("a"), F.col("c").alias("b"))
-    links = rated.unionByName(alike(rest, shingles)).where(F.col("likeness") >= similarity)
+    wanted = paragraph_table(texts).select("_key", "_shingles").join(stored(members.select("_key").distinct()), "_key", "left_semi")
+    shingles = wanted.groupBy("_key").agg(F.first("_shingles").alias("_shingles"))
+    links = links_in_bands(members, shingles, similarity)
     groups = components(links)
     grouped = placed.join(groups.select(F.col("node").alias("_key"), "component"), "_key", "left").select(
         "_row", "_line", "_last", F.coalesce("component", "_key").alias("component")

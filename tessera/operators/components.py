@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tessera.workspace import cut_lineage
+from tessera.workspace import stored
 
 
 def _star(links: DataFrame, small: bool) -> DataFrame:
@@ -37,12 +37,12 @@ def components(links: DataFrame) -> DataFrame:
     the shared checkpoint folder, so plans stay short and lost executors cost one step.
     Node values may be of any type that sorts; links with a NULL end and self-links are ignored.
     """
-    links = cut_lineage(
+    links = stored(
         links.select("a", "b").where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
     )
     mark = None
     while True:
-        links = cut_lineage(_star(_star(links, small=False), small=True))
+        links = stored(_star(_star(links, small=False), small=True))
         seen = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if tuple(seen) == mark:
             return links.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(

@@ -2,7 +2,12 @@
 
 import random
 
-from tessera.llm.paragraphs import bands_for, document_repeats, repeated_buckets, repeated_paragraphs, repeated_stretches, rows_of, run_table
+import pytest
+
+from tessera.llm import paragraphs
+from tessera.llm.paragraphs import (
+    bands_for, document_repeats, links_in_bands, repeated_buckets, repeated_paragraphs, repeated_stretches, rows_of, run_table,
+)
 
 
 def shingles(line):
@@ -105,3 +110,28 @@ def test_only_runs_that_may_occur_twice_leave_their_task(spark):
     rows = rows_of(spark.createDataFrame(texts, "doc_id long, text string"), "doc_id", "text")
     runs = run_table(rows, spark.sparkContext.broadcast(repeated_buckets(rows))).collect()
     assert {r._doc for r in runs} == {0, 1} and all(500 <= r["at"] <= 540 for r in runs)
+
+
+@pytest.mark.parametrize("most", [2000, 40])
+def test_a_large_group_gives_few_links_and_loses_none(spark, monkeypatch, most):
+    monkeypatch.setattr(paragraphs, "MAX_MEMBERS", most)
+    rng = random.Random(7)
+    # Made-up sets of hashes: copies of one, each with up to a fifth of its members changed.
+    sets = {b"%03d" % i: {*range(100)} - {*rng.sample(range(100), k := rng.randrange(20))} | {*rng.sample(range(100, 400), k)} for i in range(150)}
+    top = {key: key for key in sets}
+    for a in sets:
+        for b in sets:
+            if top[a] != top[b] and len(sets[a] & sets[b]) >= 0.8 * len(sets[a] | sets[b]):
+                old, new = top[a], top[b]
+                top = {key: new if t == old else t for key, t in top.items()}
+    members = spark.createDataFrame([(5, key, len(sets)) for key in sets] + [(6, b"000", 2), (6, b"149", 2)], "bucket long, _key binary, n long")
+    shingles = spark.createDataFrame([(key, sorted(s)) for key, s in sets.items()], "_key binary, _shingles array<long>")
+    links = [(bytes(r.a), bytes(r.b)) for r in links_in_bands(members, shingles, 0.8).collect()]
+    assert all(len(sets[a] & sets[b]) >= 0.8 * len(sets[a] | sets[b]) for a, b in links)
+    found = {key: key for key in sets}
+    for a, b in links:
+        old, new = found[a], found[b]
+        found = {key: new if t == old else t for key, t in found.items()}
+    groups = lambda of: {frozenset(k for k in of if of[k] == t) for t in of.values()}
+    assert groups(found) == groups(top) and 1 < len(groups(top)) < 120
+    assert len(links) <= (len(sets) if most > len(sets) else 8 * len(sets))
