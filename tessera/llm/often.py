@@ -6,6 +6,9 @@ and groups a few blocks, not a row for every hash, and what comes back has a fix
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from itertools import groupby
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -37,8 +40,19 @@ def buckets(hashes: np.ndarray, bits: int) -> np.ndarray:
     return (hashes >> np.uint64(64 - bits)).astype(np.int64)
 
 
+def marked(packed: np.ndarray, hashes: np.ndarray, bits: int) -> np.ndarray:
+    """Which ``hashes`` are in marked buckets of a map packed to bits."""
+    place = buckets(hashes, bits)
+    return (packed[place >> 3] >> (7 - (place & 7)).astype(np.uint8) & 1).astype(bool)
+
+
 def frequent_buckets(blocks: DataFrame, least: int, bits: int) -> dict[int, np.ndarray]:
-    """For each kind, which of the ``2**bits`` buckets hold a hash that occurs at least ``least`` times.
+    """For each kind, which of the ``2**bits`` buckets hold a hash that occurs at least ``least`` times."""
+    return dict(frequent_maps(blocks, least, bits))
+
+
+def frequent_maps(blocks: DataFrame, least: int, bits: int) -> Iterator[tuple[int, np.ndarray]]:
+    """The kinds and maps of ``frequent_buckets``, one at a time, for maps that take much memory.
 
     A table of blocks bucketed by ``range`` is read without a shuffle.
     """
@@ -57,8 +71,10 @@ def frequent_buckets(blocks: DataFrame, least: int, bits: int) -> dict[int, np.n
             maps.append(np.packbits(held).tobytes())
         return pa.table({"kind": kinds, "range": group.column("range").slice(0, len(kinds)), "bits": pa.array(maps, pa.binary())})
 
-    found: dict[int, np.ndarray] = {}
-    for row in blocks.groupBy("range").applyInArrow(merge, "kind int, range int, bits binary").collect():
-        held = np.unpackbits(np.frombuffer(row["bits"], np.uint8), count=1 << within).astype(bool)
-        found.setdefault(row["kind"], np.zeros(1 << bits, bool))[row["range"] << within : (row["range"] + 1) << within] = held
-    return found
+    rows = blocks.groupBy("range").applyInArrow(merge, "kind int, range int, bits binary").collect()
+    for kind, maps in groupby(sorted(rows, key=lambda row: row["kind"]), lambda row: row["kind"]):
+        found = np.zeros(1 << bits, bool)
+        for row in maps:
+            held = np.unpackbits(np.frombuffer(row["bits"], np.uint8), count=1 << within).astype(bool)
+            found[row["range"] << within : (row["range"] + 1) << within] = held
+        yield kind, found

@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.llm.batches import slices
-from tessera.llm.often import BLOCKS, buckets, frequent_buckets, hash_blocks
+from tessera.llm.often import BLOCKS, frequent_buckets, hash_blocks, marked
 from tessera.operators.components import components
 from tessera.sources.tables import read_table
 from tessera.workspace import stored
@@ -149,7 +149,7 @@ def spanning_links(bands: np.ndarray, sizes: np.ndarray, shingles: np.ndarray, s
     _, shingles = np.unique(shingles, return_inverse=True)
     ends = np.cumsum(sizes)
     starts = ends - sizes
-    marked = np.zeros(len(shingles), np.int32)
+    wanted = np.zeros(len(shingles), np.int32)
     edges = np.flatnonzero(np.diff(bands, prepend=bands[0] - 1, append=bands[-1] + 1))
     for first, last in zip(edges[:-1], edges[1:], strict=True):
         within, places = shingles[starts[first] : ends[last - 1]], starts[first:last] - starts[first]
@@ -161,9 +161,9 @@ def spanning_links(bands: np.ndarray, sizes: np.ndarray, shingles: np.ndarray, s
                 if not apart.any():
                     break
                 own = shingles[starts[first + row] : ends[first + row]]
-                marked[own] = 1
-                common = np.add.reduceat(marked[within], places)
-                marked[own] = 0
+                wanted[own] = 1
+                common = np.add.reduceat(wanted[within], places)
+                wanted[own] = 0
                 found = np.flatnonzero(apart & (common / (sizes[first:last] + len(own) - common) >= similarity))
                 if len(found):
                     yield first + row, first + found
@@ -269,8 +269,7 @@ def run_table(texts: DataFrame, repeated: Broadcast) -> DataFrame:
             for number, data in enumerate(part.column("_text").to_pylist()):
                 lines = [line.split() for line in data.split(b"\n")]
                 at, runs = chosen_runs(hashed_words(lines))
-                place = buckets(runs, RUN_BITS)
-                again = (repeated.value[place >> 3] >> (7 - (place & 7)).astype(np.uint8) & 1).astype(bool)
+                again = marked(repeated.value, runs, RUN_BITS)
                 at, runs = at[again], runs[again]
                 line = np.searchsorted(np.cumsum([len(line) for line in lines]), at, side="right")
                 for column, values in zip(columns, (np.full(len(at), number), runs.view(np.int64), at, line), strict=True):

@@ -7,7 +7,8 @@ counted for one full round, and scans count phrases of all lengths side by side.
 
 These scans count hashes. What they hand on is the step in which each of a fixed number of hash buckets
 came to hold a frequent phrase. A last scan spells the phrases in such buckets and counts them exactly, so a
-rare phrase in the bucket of a frequent one costs some counting and changes no result.
+rare phrase in the bucket of a frequent one costs some counting and changes no result. That scan has a map of
+smaller buckets, as the share of rare phrases that it counts grows with the number of frequent ones.
 """
 
 from __future__ import annotations
@@ -26,7 +27,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm.batches import slices
-from tessera.llm.often import BLOCKS, buckets, frequent_buckets, hash_blocks
+from tessera.llm.often import BLOCKS, buckets, frequent_maps, hash_blocks, marked
 from tessera.operators.aggregates import top_k_per_group
 from tessera.sources.tables import read_table
 from tessera.workspace import fresh_folder, stored
@@ -37,6 +38,8 @@ LONGEST = 3
 #: Phrases returned for each language, and the share (in percent) of a phrase's places inside a longer one that makes it redundant.
 TOP, INSIDE = 2000, 50
 BUCKET_BITS = 24
+#: Each bucket is cut into 2**3 for the last scan, whose map has one bit for each instead of a step.
+FINER_BITS = 3
 #: Text whose phrases are combined before they leave a task.
 SLICE_BYTES = 3 << 20
 #: Tasks that add up the hashes of a round.
@@ -86,28 +89,36 @@ def powers(base: np.uint64, count: int) -> np.ndarray:
     return np.multiply.accumulate(factors)
 
 
-def phrases_from(words: Words, step: int, since: list[np.ndarray]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For one word, two words and so on: hashes of the phrases from each word on, and the steps they are active from.
-
-    ``since[k]`` has the step in which each bucket came to hold a frequent phrase of ``k + 1`` words.
-    """
+def phrase_hashes(words: Words) -> Iterator[np.ndarray]:
+    """For one word, two words and so on: hashes of the phrases from each word on."""
     up, down = powers(BASE, len(words.raw) + 1), powers(BASE_INVERSE, len(words.raw) + 1)
     sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(words.raw * up[:-1])))
     # A text's hash is the sum of its bytes times powers of the base, so hashes of longer phrases follow from shorter ones.
     single, size = (sums[words.ends] - sums[words.starts]) * down[words.starts], up[words.ends - words.starts]
     salt = np.array([xxhash.xxh64_intdigest(name) for name in words.names.to_pylist()], np.uint64)[words.lang]
-    hashes, power, active = single, size, np.zeros(len(single), np.uint8)
+    hashes, power = single, size
     for width in range(1, LONGEST + 1):
         mixed = (hashes ^ (hashes >> np.uint64(29)) ^ salt[: len(hashes)]) * BASE
         mixed = (mixed ^ (mixed >> np.uint64(32))) * BASE
-        yield mixed, active
+        yield mixed
         if width < LONGEST:
-            ready = since[width - 1][buckets(mixed, len(since[0]).bit_length() - 1)]
+            hashes = hashes[:-1] + power[:-1] * (np.uint64(32) + BASE * single[width:])
+            power = power[:-1] * BASE * size[width:]
+
+
+def phrases_from(words: Words, step: int, since: list[np.ndarray]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The phrases' hashes, and the steps they are active from.
+
+    ``since[k]`` has the step in which each bucket came to hold a frequent phrase of ``k + 1`` words.
+    """
+    active = np.zeros(len(words.starts), np.uint8)
+    for width, hashes in enumerate(phrase_hashes(words), 1):
+        yield hashes, active
+        if width < LONGEST:
+            ready = since[width - 1][buckets(hashes, len(since[0]).bit_length() - 1)]
             ready[active > step] = NEVER
             active = np.maximum(ready[:-1], ready[1:])
             active[words.piece[:-width] != words.piece[width:]] = NEVER
-            hashes = hashes[:-1] + power[:-1] * (np.uint64(32) + BASE * single[width:])
-            power = power[:-1] * BASE * size[width:]
 
 
 # ---------------------------------------------------------------- scans
@@ -115,7 +126,7 @@ def phrases_from(words: Words, step: int, since: list[np.ndarray]) -> Iterator[t
 
 def scan_shard(docs: DataFrame, step: int, shards: int, since: Broadcast, min_count: int) -> DataFrame:
     """Hashes of all phrases that step ``step`` has to count in one shard of ``docs(lang, text)``."""
-    room, bits = SLICE_BYTES, BUCKET_BITS
+    room, bits = SLICE_BYTES, BUCKET_BITS + FINER_BITS
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, "text", room):
@@ -126,7 +137,7 @@ def scan_shard(docs: DataFrame, step: int, shards: int, since: Broadcast, min_co
     return docs.select("lang", "text").mapInArrow(run, BLOCKS)
 
 
-def count_slice(words: Words, since: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
+def count_slice(words: Words, frequent: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
     """``(lang, phrase, n)`` of the phrases in frequent buckets, and of all words together as an empty phrase."""
     totals = np.bincount(words.lang, minlength=len(words.names))
     yield pa.RecordBatch.from_pydict({"lang": words.names, "phrase": pa.array([""] * len(totals)), "n": totals})
@@ -136,9 +147,12 @@ def count_slice(words: Words, since: list[np.ndarray]) -> Iterator[pa.RecordBatc
     spelled = pa.StringArray.from_buffers(len(words.starts), pa.py_buffer(offsets), pa.py_buffer(words.raw[words.inside])).dictionary_encode()
     word = spelled.indices.to_numpy().astype(np.int64)
     shorter = words.lang.astype(np.int64)  # numbers of the phrases without their last word
-    for width, (hashes, active) in enumerate(phrases_from(words, NEVER - 1, since), 1):
-        frequent = since[width - 1][buckets(hashes, len(since[0]).bit_length() - 1)] < NEVER
-        at = np.flatnonzero(frequent & (active < NEVER))
+    counted = np.ones(len(word) + 1, bool)
+    for width, hashes in enumerate(phrase_hashes(words), 1):
+        # Both phrases that are one word shorter must be counted too, and all words be of one piece.
+        counted = counted[:-1] & counted[1:] & (words.piece[: len(hashes)] == words.piece[width - 1 :])
+        counted &= marked(frequent[width - 1], hashes, (8 * len(frequent[0])).bit_length() - 1)
+        at = np.flatnonzero(counted)
         ids, unique = pd.factorize(shorter[at] * len(spelled.dictionary) + word[at + width - 1])
         place = np.zeros(len(unique), np.int64)
         place[ids] = at
@@ -149,13 +163,13 @@ def count_slice(words: Words, since: list[np.ndarray]) -> Iterator[pa.RecordBatc
         shorter[at] = ids
 
 
-def count_phrases(docs: DataFrame, since: Broadcast) -> DataFrame:
+def count_phrases(docs: DataFrame, frequent: Broadcast) -> DataFrame:
     """Exact counts ``(lang, phrase, n)`` of all phrases in frequent buckets."""
     room = SLICE_BYTES
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, "text", room):
-            yield from count_slice(words_of(part.column("lang"), part.column("text")), since.value)
+            yield from count_slice(words_of(part.column("lang"), part.column("text")), frequent.value)
 
     return docs.select("lang", "text").mapInArrow(run, "lang string, phrase string, n long").groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
 
@@ -172,6 +186,7 @@ def phrase_counts(docs: DataFrame, min_count: int = MIN_COUNT, shards: int = SHA
     spark = docs.sparkSession
     folder, table = fresh_folder(spark, "phrases"), f"phrases_{uuid.uuid4().hex}"
     since = [np.full(1 << BUCKET_BITS, NEVER, np.uint8) for _ in range(LONGEST)]
+    finer = [np.zeros(1 << BUCKET_BITS + FINER_BITS - 3, np.uint8) for _ in range(LONGEST)]
     step, end = 0, shards
     while step < end:
         known = spark.sparkContext.broadcast(since)
@@ -181,13 +196,14 @@ def phrase_counts(docs: DataFrame, min_count: int = MIN_COUNT, shards: int = SHA
         known.destroy()
         step += 1
         last_round = spark.table(table).where(F.col("step") >= step - shards).drop("step")
-        for width, frequent in frequent_buckets(last_round, min_count, BUCKET_BITS).items():
-            new = frequent & (since[width - 1] == NEVER)
+        for width, frequent in frequent_maps(last_round, min_count, BUCKET_BITS + FINER_BITS):
+            finer[width - 1] |= np.packbits(frequent)
+            new = frequent.reshape(-1, 1 << FINER_BITS).any(axis=1) & (since[width - 1] == NEVER)
             since[width - 1][new] = step
             if width < LONGEST and new.any():
                 end = step + shards
     spark.sql(f"DROP TABLE {table}")  # its files stay
-    known = spark.sparkContext.broadcast(since)
+    known = spark.sparkContext.broadcast(finer)
     counts = stored(count_phrases(docs, known).where((F.col("n") >= min_count) | (F.col("phrase") == "")))
     known.destroy()
     return counts.where("phrase = '' AND n > 0").select("lang", "n"), counts.where("phrase <> ''")

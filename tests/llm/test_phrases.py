@@ -4,6 +4,8 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from tessera.llm import phrases
@@ -64,3 +66,17 @@ def test_odd_texts_small_slices_and_full_buckets(spark, monkeypatch):
 def test_exact_scores_beyond_64_bits(spark):
     row = spark.sql("SELECT 3000000000L AS a, 3000000001L AS l, 4000000000L AS r").withColumn("score", phrases.score()).first()
     assert row.score == 3 * 10**9 * 3 * 10**9 * 10**6 // ((3 * 10**9 + 1) * 4 * 10**9)
+
+
+def test_rare_phrases_beside_frequent_ones_are_not_spelled(monkeypatch):
+    monkeypatch.setattr(phrases, "BUCKET_BITS", 10)
+    words = phrases.words_of(pa.array(["en"]), pa.array([" ".join(f"w{i}" for i in range(4000))]))
+    found = []
+    for bits in (10, 10 + phrases.FINER_BITS):
+        maps = []
+        for hashes in phrases.phrase_hashes(words):
+            held = np.zeros(1 << bits, bool)
+            held[phrases.buckets(hashes[:500], bits)] = True
+            maps.append(np.packbits(held))
+        found.append([part.num_rows for part in phrases.count_slice(words, maps)][1:])
+    assert all(500 <= fine < coarse / 1.5 for coarse, fine in [(found[0][0], found[1][0])]) and found[1][1] >= 499 and found[1][2] >= 498
